@@ -130,8 +130,8 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
 def gold_sales_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Write ``gold.sales_analytics``."""
     run = RunContext()
-    return _write(spark, root, gold.sales_analytics(lines(spark, root), run.timestamp()), "gold",
-                  "sales_analytics", run)
+    return _write(spark, root, gold.sales_analytics(lines(spark, root)), "gold", "sales_analytics",
+                  run)
 
 
 def sales_analytics(spark: SparkSession, root: str) -> DataFrame:
