@@ -28,13 +28,18 @@ def signoff_checklist(spark: SparkSession, root: str) -> DataFrame:
                                         read_extract(spark, root, SIGNOFF))
 
 
+def seeded_log(lake: Lakehouse, root: str, name: str) -> DataFrame:
+    """The append-only log ``audit.<name>``, seeded with the landed history of earlier
+    runs (``check_log``) when it is first created."""
+    if not lake.appended_exists("audit", name):
+        lake.append(read_extract(lake.spark, root, CHECK_LOG), "audit", name)
+    return lake.read("audit", name)
+
+
 def validation_log(spark: SparkSession, root: str) -> tuple[Lakehouse, DataFrame]:
-    """The lakehouse's validation log (``audit.validation_log``), seeded from the landed
-    log of earlier runs the first time."""
+    """The lakehouse's validation log (``audit.validation_log``)."""
     lake = Lakehouse.for_landing(spark, root)
-    if not lake.appended_exists("audit", "validation_log"):
-        lake.append(read_extract(spark, root, CHECK_LOG), "audit", "validation_log")
-    return lake, lake.read("audit", "validation_log")
+    return lake, seeded_log(lake, root, "validation_log")
 
 
 def next_run_id(log: DataFrame) -> int:

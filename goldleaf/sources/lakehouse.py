@@ -73,15 +73,27 @@ class Lakehouse:
         return found[0]["data_type"] if found else None
 
     def exists(self, layer: str, name: str) -> bool:
-        """The catalog holds ``layer.name`` and its data lives in this lakehouse.
+        """This lakehouse has published ``layer.name``.
 
         Several lakehouses (one per landing folder) may share a session catalog; a table
-        published by another one does not count.
+        published by another one does not count.  A table published in an earlier session
+        is found from its publish markers and registered again.
         """
         where = self.location(layer, name)
-        if where is None:
+        if where is not None and _strip(where).startswith(_strip(self.storage_root)):
+            return True
+        return self._recover(layer, name)
+
+    def _recover(self, layer: str, name: str) -> bool:
+        markers = _list_names(self.spark, f"{self.table_dir(layer, name)}/_published")
+        if not markers:
             return False
-        return where.replace("file:", "").startswith(self.storage_root.replace("file:", ""))
+        self.ensure_layer(layer)
+        ident = self.qualified(layer, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        self.spark.catalog.createTable(ident, path=f"{self.table_dir(layer, name)}/{max(markers)}",
+                                       source="parquet")
+        return True
 
     def read_or_empty(self, layer: str, name: str, empty: DataFrame) -> DataFrame:
         """The stored table, or ``empty`` when this lakehouse has not published it yet."""
@@ -94,6 +106,8 @@ class Lakehouse:
 
     # -- writes ---------------------------------------------------------------------
     def _publish(self, layer: str, name: str, path: str) -> DataFrame:
+        """Point ``layer.name`` at the fully written ``path`` and record the publish in a
+        marker file (``_published/<version>``) that outlives the session catalog."""
         ident = self.qualified(layer, name)
         new_schema = self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(ident) and self.read(layer, name).schema == new_schema:
@@ -102,6 +116,7 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
             self.spark.catalog.createTable(ident, path=path, source="parquet")
         self.spark.catalog.refreshTable(ident)
+        _touch(self.spark, f"{self.table_dir(layer, name)}/_published/{path.rsplit('/', 1)[-1]}")
         return self.read(layer, name)
 
     def replace_table(
@@ -113,13 +128,33 @@ class Lakehouse:
         partition_by: list[str] | None = None,
     ) -> DataFrame:
         """Wholly replace ``layer.name`` with ``df`` and return the table as stored."""
+        path = self.stage(df, layer, name, run, partition_by)
+        return self._publish(layer, name, path)
+
+    def stage(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        run: RunContext | None = None,
+        partition_by: list[str] | None = None,
+    ) -> str:
+        """Write ``df`` as a new, not yet published version of ``layer.name``; returns its
+        folder.  Readers of the table keep seeing the published version."""
         self.ensure_layer(layer)
-        tag = run.tag if run is not None else uuid.uuid4().hex
+        tag = (run or RunContext()).tag
         path = f"{self.table_dir(layer, name)}/v-{tag}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return path
+
+    def read_staged(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def publish(self, layer: str, name: str, path: str) -> DataFrame:
+        """Make a staged version the published ``layer.name``."""
         return self._publish(layer, name, path)
 
     def replace_table_counted(
@@ -175,7 +210,27 @@ class Lakehouse:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def _strip(path: str) -> str:
+    return path.replace("file:", "").rstrip("/")
+
+
+def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    hadoop_path, fs = _filesystem(spark, path)
+    fs.createNewFile(hadoop_path)
+
+
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
