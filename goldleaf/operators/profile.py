@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.operators.checks import union_results
+from goldleaf.operators.combine import gather
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -34,12 +35,11 @@ def profile_table(df: DataFrame, table_name: str, key: str) -> DataFrame:
             for c in df.columns
         ]).alias("cols"),
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
-    ).select("row_count", F.inline("cols"))
-    repeated = duplicate_keys(df, key).select(F.count(F.lit(1)).cast("bigint")).scalar()
-    return per_column.select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
-        repeated.alias("repeated_keys"),
     )
+    repeated = duplicate_keys(df, key).agg(F.count(F.lit(1)).cast("bigint").alias("repeated_keys"))
+    return gather([per_column, repeated]).select(
+        F.lit(table_name).alias("table_name"), "row_count", "repeated_keys", F.inline("cols")
+    ).select("table_name", "column_name", "row_count", "null_count", "repeated_keys")
 
 
 def source_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reconciliation between layers: counts, revenue, segments, KPIs, checksums, row diffs.
 
-Totals are one-row aggregates combined through scalar subqueries (no joins, no cross
-products).  Multiset comparisons tag each side with +1 / -1 and aggregate the union
+Totals are one-row aggregates folded into one row by ``gather`` (one query, no joins,
+no cross products).  Multiset comparisons tag each side with +1 / -1 and aggregate the union
 once, so a comparison costs one shuffle with map-side combining however skewed the rows.
 """
 
@@ -14,49 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.functions.columns import row_digest
+from goldleaf.operators.combine import gather, value
 
 
-def _one_row(df: DataFrame, *columns: Column) -> DataFrame:
-    return df.sparkSession.range(1).select(*columns)
-
-
-def _count(df: DataFrame) -> Column:
-    return df.select(F.count(F.lit(1)).cast("bigint")).scalar()
+def _rows(df: DataFrame) -> DataFrame:
+    return value(df, F.count(F.lit(1)).cast("bigint"))
 
 
 # -- flat sales: bronze, silver, gold -------------------------------------------------------
 def recon_silver_count(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Silver must not hold more rows than bronze."""
-    b, s = _count(bronze), _count(silver)
-    return _one_row(silver, b.alias("bronze_rows"), s.alias("silver_rows"), (s <= b).alias("passed"))
+    counts = gather({"bronze_rows": _rows(bronze), "silver_rows": _rows(silver)})
+    return counts.withColumn("passed", F.col("silver_rows") <= F.col("bronze_rows"))
 
 
 def recon_gold_orders(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFrame:
     """Summed ``total_orders`` of each gold table (0 when empty) equals the silver rows."""
-    s = _count(silver)
-    rows = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            gold.select(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint")).scalar()
-            .alias("gold_orders"),
-            s.alias("silver_rows"),
-        )
-        for name, gold in golds.items()
-    ]
-    return _one_row(silver, F.inline(F.array(*rows))).withColumn(
-        "passed", F.col("gold_orders") == F.col("silver_rows")
-    )
+    parts = {"silver_rows": _rows(silver)}
+    for i, gold in enumerate(golds.values()):
+        parts[f"g{i}"] = value(gold, F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint"))
+    rows = [F.struct(F.lit(name).alias("table_name"), F.col(f"g{i}").alias("gold_orders"),
+                     F.col("silver_rows").alias("silver_rows"))
+            for i, name in enumerate(golds)]
+    return gather(parts).select(F.inline(F.array(*rows))).withColumn(
+        "passed", F.col("gold_orders") == F.col("silver_rows"))
 
 
 def recon_revenue(silver: DataFrame, golds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Revenue of each gold table against silver, both rounded half up to 2 places."""
-    silver_total = silver.select(F.round(F.sum("Amount"), 2).cast("decimal(38,2)")).scalar()
+    parts = {"silver": value(silver, F.round(F.sum("Amount"), 2).cast("decimal(38,2)"))}
     rows = []
-    for name, (gold, column) in golds.items():
-        gold_total = gold.select(F.round(F.sum(column), 2).cast("decimal(38,2)")).scalar()
-        rows.append(F.struct(F.lit(name).alias("table_name"), silver_total.alias("silver_revenue"),
-                             gold_total.alias("gold_revenue")))
-    out = _one_row(silver, F.inline(F.array(*rows)))
+    for i, (name, (gold, column)) in enumerate(golds.items()):
+        parts[f"g{i}"] = value(gold, F.round(F.sum(column), 2).cast("decimal(38,2)"))
+        rows.append(F.struct(F.lit(name).alias("table_name"), F.col("silver").alias("silver_revenue"),
+                             F.col(f"g{i}").alias("gold_revenue")))
+    out = gather(parts).select(F.inline(F.array(*rows)))
     variance = (F.col("gold_revenue") - F.col("silver_revenue")).cast("decimal(38,2)")
     return out.withColumn("variance", variance).withColumn(
         "passed",
@@ -97,26 +89,27 @@ def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame
     """
     cat_means = silver.groupBy("Category").agg(F.round(F.avg("Amount"), 2).alias("m"))
 
-    def kpi(name: str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("kpi_name"), F.lit(None).cast("string").alias("category"),
-                        value.cast("decimal(38,8)").alias("value"))
-
-    silver_side = _one_row(silver, F.inline(F.array(
-        kpi("total_revenue", silver.select(F.sum("Amount")).scalar()),
-        kpi("total_orders", _count(silver)),
-        kpi("avg_order_value", cat_means.select(F.avg("m")).scalar()),
-        kpi("total_customers", silver.select(F.count_distinct("CustomerID")).scalar()),
-    ))).unionByName(
+    def kpis(parts: dict[str, DataFrame]) -> DataFrame:
+        rows = [F.struct(F.lit(name).alias("kpi_name"), F.lit(None).cast("string").alias("category"),
+                         F.col(name).cast("decimal(38,8)").alias("value")) for name in parts]
+        return gather(parts).select(F.inline(F.array(*rows)))
+
+    silver_side = kpis({
+        "total_revenue": value(silver, F.sum("Amount")),
+        "total_orders": _rows(silver),
+        "avg_order_value": value(cat_means, F.avg("m")),
+        "total_customers": value(silver, F.count_distinct("CustomerID")),
+    }).unionByName(
         silver.groupBy("Category").agg(F.sum("Amount").alias("v")).select(
             F.lit("category_revenue").alias("kpi_name"), F.col("Category").alias("category"),
             F.col("v").cast("decimal(38,8)").alias("value"))
     )
-    gold_side = _one_row(by_category, F.inline(F.array(
-        kpi("total_revenue", by_category.select(F.sum("total_revenue")).scalar()),
-        kpi("total_orders", by_category.select(F.coalesce(F.sum("total_orders"), F.lit(0))).scalar()),
-        kpi("avg_order_value", by_category.select(F.avg("avg_order_value")).scalar()),
-        kpi("total_customers", by_customer.select(F.count("CustomerID")).scalar()),
-    ))).unionByName(
+    gold_side = kpis({
+        "total_revenue": value(by_category, F.sum("total_revenue")),
+        "total_orders": value(by_category, F.coalesce(F.sum("total_orders"), F.lit(0))),
+        "avg_order_value": value(by_category, F.avg("avg_order_value")),
+        "total_customers": value(by_customer, F.count("CustomerID")),
+    }).unionByName(
         by_category.select(F.lit("category_revenue").alias("kpi_name"),
                            F.col("Category").alias("category"),
                            F.col("total_revenue").cast("decimal(38,8)").alias("value"))
@@ -144,10 +137,10 @@ def recon_row_variance(bronze: DataFrame, silver: DataFrame, removed: DataFrame,
         F.count_if(F.col(reason) == "exact_duplicate").cast("bigint").alias("exact_duplicate_rows"),
         F.count_if(F.col(reason) == "superseded").cast("bigint").alias("superseded_rows"),
     )
-    b, s = _count(bronze), _count(silver)
-    return by_reason.select(
-        b.alias("bronze_rows"), s.alias("silver_rows"), "null_key_rows", "exact_duplicate_rows",
-        "superseded_rows",
+    counts = gather([_rows(bronze).withColumnRenamed("value", "bronze_rows"),
+                     _rows(silver).withColumnRenamed("value", "silver_rows"), by_reason])
+    return counts.select(
+        "bronze_rows", "silver_rows", "null_key_rows", "exact_duplicate_rows", "superseded_rows"
     ).withColumn(
         "passed",
         F.col("bronze_rows") == F.col("silver_rows") + F.col("null_key_rows")
@@ -161,11 +154,11 @@ def recon_source_counts(source: DataFrame, bronze: DataFrame,
     """Equal row counts, and equal column counts leaving audit columns aside."""
     sc = len([c for c in source.columns if c not in audit_columns])
     bc = len([c for c in bronze.columns if c not in audit_columns])
-    s, b = _count(source), _count(bronze)
-    return _one_row(source, s.alias("source_rows"), b.alias("bronze_rows"),
-                    F.lit(sc).cast("int").alias("source_columns"),
-                    F.lit(bc).cast("int").alias("bronze_columns"),
-                    ((s == b) & F.lit(sc == bc)).alias("passed"))
+    counts = gather({"source_rows": _rows(source), "bronze_rows": _rows(bronze)})
+    return counts.select(
+        "source_rows", "bronze_rows",
+        F.lit(sc).cast("int").alias("source_columns"), F.lit(bc).cast("int").alias("bronze_columns"),
+        ((F.col("source_rows") == F.col("bronze_rows")) & F.lit(sc == bc)).alias("passed"))
 
 
 def recon_null_drift(source: DataFrame, bronze: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -202,25 +195,22 @@ def recon_load_timestamp(bronze: DataFrame, column: str = "load_timestamp") -> D
     ).withColumn("passed", F.col("missing") == 0)
 
 
-def multiset_checksum(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Order-independent checksum of the rows over ``columns`` as text: row count and the
-    exact sum of 60-bit row hashes (``row_digest``).  Duplicates add up, so they never
-    cancel as they would under XOR."""
+def multiset_checksum(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Order-independent checksum of the rows over ``columns`` as text (one row): the row
+    count and the exact sum of 60-bit row hashes (``row_digest``).  Duplicates add up,
+    so they never cancel as they would under XOR."""
     types = {f.name: f.dataType for f in df.schema.fields}
     digest = row_digest([(F.col(c), types[c]) for c in columns])
-    return df.select(
-        F.concat(F.count(F.lit(1)).cast("string"), F.lit(":"),
-                 F.coalesce(F.sum(digest), F.lit(0).cast("decimal(38,0)")).cast("string"))
-    ).scalar()
+    return value(df, F.concat(F.count(F.lit(1)).cast("string"), F.lit(":"),
+                              F.coalesce(F.sum(digest), F.lit(0).cast("decimal(38,0)")).cast("string")))
 
 
 def recon_checksum(source: DataFrame, source_columns: Sequence[str], bronze: DataFrame,
                    bronze_columns: Sequence[str]) -> DataFrame:
     """Checksums of the source and bronze multisets and whether they agree."""
-    s = multiset_checksum(source, source_columns)
-    b = multiset_checksum(bronze, bronze_columns)
-    return _one_row(source, s.alias("source_checksum"), b.alias("bronze_checksum"),
-                    (s == b).alias("passed"))
+    sums = gather({"source_checksum": multiset_checksum(source, source_columns),
+                   "bronze_checksum": multiset_checksum(bronze, bronze_columns)})
+    return sums.withColumn("passed", F.col("source_checksum") == F.col("bronze_checksum"))
 
 
 def recon_row_diff(source: DataFrame, source_columns: Sequence[str], bronze: DataFrame,

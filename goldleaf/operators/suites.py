@@ -23,6 +23,7 @@ from goldleaf.operators.checks import (
     union_results,
 )
 from goldleaf.operators.cleanse import SALES_COLUMNS
+from goldleaf.operators.combine import gather, value
 from goldleaf.operators.mapping import EntityMapping
 from goldleaf.sources.landing import RESCUED
 
@@ -90,32 +91,33 @@ def cross_layer_checks(bronze: DataFrame, silver: DataFrame, by_category: DataFr
                        by_customer: DataFrame) -> DataFrame:
     """Row counts across layers: silver within bronze, gold order counts equal to silver.
 
-    Each count is a scalar subquery; the result is three literal-shaped rows.
+    The four counts are gathered into one row by a single query, then unpivoted.
     """
-    spark = silver.sparkSession
-    bronze_rows = bronze.select(F.count(F.lit(1))).scalar()
-    silver_rows = silver.select(F.count(F.lit(1))).scalar()
+    def rows(df: DataFrame) -> DataFrame:
+        return value(df, F.count(F.lit(1)).cast("bigint"))
+
+    def orders(df: DataFrame) -> DataFrame:
+        return value(df, F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint"))
 
-    def gold_orders(df: DataFrame):
-        return df.select(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint")).scalar()
+    counts = gather({"b": rows(bronze), "s": rows(silver), "c": orders(by_category),
+                     "u": orders(by_customer)})
 
-    def row(table: str, check: str, expected, actual, ok):
+    def row(table: str, check: str, expected: str, actual: str, ok):
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(check).alias("check_name"),
-            expected.cast("string").alias("expected"),
-            actual.cast("string").alias("actual"),
+            F.col(expected).cast("string").alias("expected"),
+            F.col(actual).cast("string").alias("actual"),
             F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("violations"),
         )
 
-    cat_orders = gold_orders(by_category)
-    cust_orders = gold_orders(by_customer)
-    rows = F.array(
-        row(SALES_TABLE, "silver_le_bronze", bronze_rows, silver_rows, silver_rows <= bronze_rows),
-        row("sales_by_category", "orders_eq_silver", silver_rows, cat_orders, cat_orders == silver_rows),
-        row("customer_summary", "orders_eq_silver", silver_rows, cust_orders, cust_orders == silver_rows),
+    s, b, c, u = F.col("s"), F.col("b"), F.col("c"), F.col("u")
+    checks = F.array(
+        row(SALES_TABLE, "silver_le_bronze", "b", "s", s <= b),
+        row("sales_by_category", "orders_eq_silver", "s", "c", c == s),
+        row("customer_summary", "orders_eq_silver", "s", "u", u == s),
     )
-    return spark.range(1).select(F.inline(rows)).select(
+    return counts.select(F.inline(checks)).select(
         F.lit("Cross-Layer").alias("layer"), "table_name", "check_name", "expected", "actual",
         "violations", (F.col("violations") == 0).alias("passed"),
     )

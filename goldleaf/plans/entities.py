@@ -45,6 +45,14 @@ def silver(spark: SparkSession, root: str, mapping: EntityMapping,
     return cleanse.silver_entity(raw(spark, root, mapping), mapping, run.timestamp())
 
 
+def shared_silver(spark: SparkSession, root: str, mapping: EntityMapping,
+                  run: RunContext | None = None) -> DataFrame:
+    """An entity's silver rows computed once and read back from shared storage, for jobs
+    that consume them several times."""
+    return Lakehouse.for_landing(spark, root).materialize(silver(spark, root, mapping, run),
+                                                          f"silver_{mapping.silver_table}")
+
+
 def _write(spark: SparkSession, root: str, df: DataFrame, layer: str, name: str,
            run: RunContext) -> DataFrame:
     return Lakehouse.for_landing(spark, root).replace_table(df, layer, name, run)
@@ -151,7 +159,7 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows whose non-null foreign key has no row in the parent extract."""
     run = RunContext()
-    detail = silver(spark, root, ORDER_DETAIL, run)
+    detail = shared_silver(spark, root, ORDER_DETAIL, run)
     header = silver(spark, root, ORDER_HEADER, run)
     product = silver(spark, root, PRODUCT, run)
     return union_results([
@@ -246,6 +254,6 @@ def validate_entities(spark: SparkSession, root: str) -> DataFrame:
         bronze = cleanse.bronze_entity(raw(spark, root, m), m, run.timestamp())
         checks: list[Check] = suites.entity_checks(m, "bronze", parents)
         results.append(run_suite(bronze, "Bronze", m.bronze_table, checks))
-        results.append(run_suite(silver(spark, root, m, run), "Silver", m.silver_table,
+        results.append(run_suite(shared_silver(spark, root, m, run), "Silver", m.silver_table,
                                  suites.entity_checks(m, "silver", parents)))
     return union_results(results)

@@ -41,6 +41,14 @@ def latest_sales(spark: SparkSession, root: str) -> DataFrame:
     return cleanse.latest_sales(read_extract(spark, root, SALES_EXTRACT))
 
 
+def shared_silver(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Silver sales computed once and read back from shared storage, for jobs that use
+    silver several times; stamped with ``ingested_at`` when a run is given."""
+    raw = read_extract(spark, root, SALES_EXTRACT)
+    silver = cleanse.silver_sales(raw, run.timestamp()) if run else cleanse.latest_sales(raw)
+    return Lakehouse.for_landing(spark, root).materialize(silver, "silver_sales")
+
+
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     return gold.sales_by_category(latest_sales(spark, root))
 
@@ -159,7 +167,7 @@ def removed_sales(spark: SparkSession, root: str) -> DataFrame:
     """Every raw sales row silver dropped, with ``null_key``, ``exact_duplicate`` or
     ``superseded``."""
     raw = read_extract(spark, root, SALES_EXTRACT).select(*cleanse.SALES_COLUMNS)
-    return dedup.removed_rows(raw, cleanse.latest_sales(raw), cleanse.SALES_KEY,
+    return dedup.removed_rows(raw, shared_silver(spark, root), cleanse.SALES_KEY,
                               cleanse.SALES_COLUMNS)
 
 
@@ -171,7 +179,7 @@ def log_removed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver_stamped(spark: SparkSession, root: str, run: RunContext) -> DataFrame:
-    return cleanse.silver_sales(read_extract(spark, root, SALES_EXTRACT), run.timestamp())
+    return shared_silver(spark, root, run)
 
 
 def validate_bronze_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -184,14 +192,14 @@ def validate_silver_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_gold_sales(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return suites.validate_gold_sales(gold.sales_by_category(silver),
                                       gold.daily_sales_summary(silver),
                                       gold.customer_summary(silver))
 
 
 def cross_layer_checks(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return suites.cross_layer_checks(read_extract(spark, root, SALES_EXTRACT), silver,
                                      gold.sales_by_category(silver), gold.customer_summary(silver))
 
@@ -229,7 +237,7 @@ def recon_silver_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_gold_orders(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return reconcile.recon_gold_orders(silver, {
         "sales_by_category": gold.sales_by_category(silver),
         "customer_summary": gold.customer_summary(silver),
@@ -237,7 +245,7 @@ def recon_gold_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_revenue(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return reconcile.recon_revenue(silver, {
         "sales_by_category": (gold.sales_by_category(silver), "total_revenue"),
         "daily_sales_summary": (gold.daily_sales_summary(silver), "total_revenue"),
@@ -246,19 +254,21 @@ def recon_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_segments(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return reconcile.recon_segments(silver, gold.sales_by_category(silver),
                                     gold.daily_sales_summary(silver))
 
 
 def recon_kpis(spark: SparkSession, root: str) -> DataFrame:
-    silver = latest_sales(spark, root)
+    silver = shared_silver(spark, root)
     return reconcile.recon_kpis(silver, gold.sales_by_category(silver), gold.customer_summary(silver))
 
 
 def recon_row_variance(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.recon_row_variance(read_extract(spark, root, SALES_EXTRACT),
-                                        latest_sales(spark, root), removed_sales(spark, root))
+    raw = read_extract(spark, root, SALES_EXTRACT).select(*cleanse.SALES_COLUMNS)
+    silver = shared_silver(spark, root)
+    removed = dedup.removed_rows(raw, silver, cleanse.SALES_KEY, cleanse.SALES_COLUMNS)
+    return reconcile.recon_row_variance(raw, silver, removed)
 
 
 # -- approximate aggregates ------------------------------------------------------------------

@@ -16,7 +16,8 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
     """Smallest and largest value of the integer ``key``, computed by the database."""
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
-    return (row["LO"] if "LO" in row else row["lo"]), (row["HI"] if "HI" in row else row["hi"])
+    values = {name.lower(): value for name, value in row.asDict().items()}
+    return values["lo"], values["hi"]
 
 
 def extract_table(spark: SparkSession, url: str, table: str, key: str, partitions: int,

@@ -200,6 +200,22 @@ class Lakehouse:
         self.spark.catalog.refreshTable(ident)
         return self.read(layer, name)
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute ``df`` once and read it back from shared storage.
+
+        For a job that consumes the same intermediate result several times (silver feeding
+        checks, summaries and reconciliations), this replaces recomputation in every
+        branch with one columnar write and cheap pruned reads.  It also cuts the lineage,
+        so a lost executor costs a re-read, not a recompute from the landing files.  The
+        data goes under ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder),
+        or under this lakehouse's storage when the session names none.
+        """
+        configured = self.spark.conf.get("spark.checkpoint.dir", None)
+        base = configured.rstrip("/") if configured else f"{self.storage_root}/_scratch"
+        path = f"{base}/goldleaf/{table_identifier(name)}-{RunContext().tag}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def retire_table(self, layer: str, name: str) -> None:
         """Drop a superseded table from the catalog; does nothing when it is absent.
 
