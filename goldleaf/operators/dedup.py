@@ -73,33 +73,36 @@ def removed_rows(
     kept row seen ``n`` times yields ``n - 1`` duplicates.  ``superseded``: any other row
     of the key.  Removed plus kept rows equal the raw row count.
 
-    The kept side has one row per key, so the join cannot multiply rows; a hot key only
-    lengthens one side of one partition, which adaptive execution splits.  Duplicates are
-    counted with a map-side-combined aggregate and regenerated from the kept row.
+    Each raw row carries the position it was read at (``monotonically_increasing_id``
+    right at the scan: ``raw`` should be a scan of stored data, so that a retried task
+    or a second branch reading it numbers the rows the same way).  The copy that
+    stands for the kept row is the first position among a key's equal rows, found by a
+    map-side-combined ``min``; all other copies are reported where they were read.  No
+    step ever materialises one key's rows in a single task, and every join has one row
+    per key on its right side (adaptive execution splits a hot key's left side).
     """
     compare = list(compare)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    nulls = raw.where(null_key).select(*compare, F.lit("null_key").alias(reason_column))
+    numbered = raw.select(*compare).withColumn("__pos", F.monotonically_increasing_id())
+    nulls = numbered.where(null_key).select(*compare, F.lit("null_key").alias(reason_column))
 
     winners = kept.select(*[F.col(c).alias(f"__kept_{c}") for c in compare])
     on = [F.col(k) == F.col(f"__kept_{k}") for k in keys]
-    paired = drop_null_keys(raw, keys).select(*compare).join(winners, on, "inner")
     same = all_equal_null_safe([F.col(c) for c in compare], [F.col(f"__kept_{c}") for c in compare])
-
-    superseded = paired.where(~same).select(*compare, F.lit("superseded").alias(reason_column))
-
-    copies = (
-        paired.where(same)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-        .where(F.col("__copies") > 1)
+    paired = (
+        numbered.where(~null_key)
+        .join(winners, on, "inner")
+        .select(*compare, "__pos", same.alias("__same"))
     )
-    duplicates = (
-        kept.select(*compare)
-        .join(copies, list(keys), "inner")
-        .withColumn("__n", F.explode(F.sequence(F.lit(2), F.col("__copies"))))
-        .select(*compare, F.lit("exact_duplicate").alias(reason_column))
+    first_copy = (
+        paired.where("__same").groupBy(*keys).agg(F.min("__pos").alias("__first"))
     )
-    return nulls.unionByName(superseded).unionByName(duplicates)
+    flagged = paired.join(first_copy, list(keys), "left")
+    removed = flagged.where(~F.col("__same") | (F.col("__pos") != F.col("__first")))
+    return nulls.unionByName(removed.select(
+        *compare,
+        F.when(F.col("__same"), F.lit("exact_duplicate")).otherwise(F.lit("superseded"))
+        .alias(reason_column),
+    ))
