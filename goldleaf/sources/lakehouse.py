@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from goldleaf.runtime import RunContext
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+BUCKET = "__bucket"
+
 LAYER_COMMENTS = {
     "bronze": "Bronze layer - raw extracts, loaded unchanged",
     "silver": "Silver layer - cleansed, conformed, one row per business key",
@@ -200,6 +203,94 @@ class Lakehouse:
         self.spark.catalog.refreshTable(ident)
         return self.read(layer, name)
 
+    # -- bucketed upserts ------------------------------------------------------------------
+    def upsert(
+        self,
+        incoming: DataFrame,
+        layer: str,
+        name: str,
+        key: str,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        buckets: int = 64,
+        run: RunContext | None = None,
+        touched: list[int] | None = None,
+    ) -> DataFrame:
+        """Upsert ``incoming`` into ``layer.name``, a table split into ``buckets`` hash
+        buckets of ``key``, rewriting only the buckets the batch touches (those of
+        ``incoming``'s keys, or the ``touched`` bucket ids when given).
+
+        ``merge(current, incoming)`` returns the new rows of the touched buckets from their
+        current rows (read with partition pruning) and the incoming ones.  The merged
+        buckets are written as a new version and each touched bucket's catalog partition
+        is then pointed at it, so the cost of a batch follows the batch, not the table.
+        A failure before the repointing leaves the table as it was; a failure between
+        buckets leaves each bucket either old or new, and replaying the batch (merges are
+        idempotent) completes it.  Returns the whole table without the bucket column.
+        """
+        run = run or RunContext()
+        self.ensure_layer(layer)
+        bucket = bucket_of(F.col(key), buckets)
+        if touched is None:
+            touched = bucket_ids(incoming, key, buckets)
+        if not touched:
+            return self.read(layer, name).drop(BUCKET) if self.bucketed_exists(layer, name) \
+                else incoming.limit(0)
+        exists = self.bucketed_exists(layer, name)
+        current = (self.read(layer, name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+                   if exists else incoming.limit(0))
+        merged = merge(current, incoming).withColumn(BUCKET, bucket)
+        version = f"{self.table_dir(layer, name)}/v-{run.tag}"
+        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        ident = self.qualified(layer, name)
+        if not exists:
+            self._create_bucketed(ident, merged.drop(BUCKET).schema, version)
+        for b in touched:
+            self._point_bucket(ident, b, f"{version}/{BUCKET}={b}")
+            _touch(self.spark, f"{self.table_dir(layer, name)}/_published/{BUCKET}={b}/v-{run.tag}")
+        self.spark.catalog.refreshTable(ident)
+        return self.read(layer, name).drop(BUCKET)
+
+    def _create_bucketed(self, ident: str, schema, root: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {ident} ({columns}, {BUCKET} INT) USING parquet "
+                       f"PARTITIONED BY ({BUCKET}) LOCATION '{root}'")
+
+    def _point_bucket(self, ident: str, b: int, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) "
+                       f"LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {ident} PARTITION ({BUCKET}={b}) SET LOCATION '{path}'")
+
+    def read_buckets(self, layer: str, name: str, touched: list[int], empty: DataFrame) -> DataFrame:
+        """Rows of the given buckets only (partition pruning), or ``empty`` when the
+        bucketed table does not exist yet."""
+        if not touched or not self.bucketed_exists(layer, name):
+            return empty
+        return self.read(layer, name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+    def bucketed_exists(self, layer: str, name: str) -> bool:
+        """This lakehouse has a bucketed ``layer.name``; a new session rebuilds the catalog
+        entry from the per-bucket publish markers."""
+        where = self.location(layer, name)
+        if where is not None and _strip(where).startswith(_strip(self.storage_root)):
+            return True
+        markers_root = f"{self.table_dir(layer, name)}/_published"
+        bucket_dirs = [n for n in _list_names(self.spark, markers_root) if n.startswith(f"{BUCKET}=")]
+        if not bucket_dirs:
+            return False
+        latest = {int(d.split("=", 1)[1]): max(_list_names(self.spark, f"{markers_root}/{d}"))
+                  for d in bucket_dirs}
+        table_dir = self.table_dir(layer, name)
+        some_bucket, some_version = next(iter(latest.items()))
+        schema = self.spark.read.parquet(f"{table_dir}/{some_version}/{BUCKET}={some_bucket}").schema
+        ident = self.qualified(layer, name)
+        self.ensure_layer(layer)
+        self._create_bucketed(ident, schema, f"{table_dir}/{some_version}")
+        for b, version in latest.items():
+            self._point_bucket(ident, b, f"{table_dir}/{version}/{BUCKET}={b}")
+        self.spark.catalog.refreshTable(ident)
+        return True
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` once and read it back from shared storage.
 
@@ -224,6 +315,16 @@ class Lakehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
 
 
+def bucket_of(column, buckets: int):
+    """The hash bucket (0 .. buckets-1) of a key column."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def bucket_ids(df: DataFrame, key: str, buckets: int) -> list[int]:
+    """The distinct buckets of ``df``'s keys: at most ``buckets`` small integers."""
+    return sorted(r[0] for r in df.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     hadoop_path, fs = _filesystem(spark, path)

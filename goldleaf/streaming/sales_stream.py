@@ -6,11 +6,12 @@ Three streaming jobs share one source (files matching ``<table>*.parquet``):
   file sink commits each micro-batch in its ``_spark_metadata`` log together with the
   checkpoint, so a stop or crash at any point neither loses nor repeats rows.
 * ``silver_upsert``: each micro-batch is reduced to its latest row per order and
-  upserted into silver.  Latest-wins is idempotent, so a replayed batch changes nothing
-  and a late row with an older date never replaces a newer one.
+  upserted into silver, rewriting only the hash buckets of its orders.  Latest-wins is
+  idempotent, so a replayed batch changes nothing and a late row with an older date
+  never replaces a newer one.
 * ``daily_summary``: the same upsert, after which only the order dates the batch
-  touched (its own dates and the dates of the rows it replaced) are recomputed and
-  swapped into the daily summary.
+  touched (its own dates and the dates of the rows it replaced) are recomputed, from
+  state bucketed by date, and swapped into the daily summary.
 
 Progress lives in a checkpoint under the shared ``spark.checkpoint.dir`` (or, when the
 session names none, under the lakehouse's own storage), so a restart resumes where the
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import cleanse, gold
 from goldleaf.runtime import RunContext
-from goldleaf.sources.lakehouse import Lakehouse
+from goldleaf.sources.lakehouse import BUCKET, Lakehouse, bucket_ids
 from goldleaf.sources.landing import SALES_SCHEMA, rescue_columns
 
 SALES_EXTRACT = "raw_sales"
 
+# Hash buckets of the streaming state tables; a micro-batch rewrites only its buckets.
+ORDER_BUCKETS = 64
+
 
 def arriving_files(root: str, table: str) -> str:
     """Glob of the files of ``table`` landing in ``root``: ``<table>*.parquet``."""
@@ -68,24 +72,21 @@ def bronze_append(spark: SparkSession, root: str, lake: Lakehouse) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _upsert_silver(lake: Lakehouse, incoming: DataFrame, current: DataFrame, table: str,
-                   run: RunContext) -> DataFrame:
-    """Publish ``current`` upserted with ``incoming`` (both latest-per-order rows) as the
-    new version of ``silver.<table>``."""
-    return lake.replace_table(cleanse.latest_sales(current.unionByName(incoming)), "silver", table, run)
-
+def _latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    return cleanse.latest_sales(current.unionByName(incoming.select(*current.columns)))
 
-def _state(lake: Lakehouse, table: str, like: DataFrame) -> DataFrame:
-    return lake.read_or_empty("silver", table, like.limit(0))
 
+def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse,
+                  buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Keep ``silver.sales_stream`` at the latest row per order as files arrive.
 
-def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse) -> DataFrame:
-    """Keep ``silver.sales_stream`` at the latest row per order as files arrive."""
+    The table is bucketed by order id; a micro-batch rewrites only the buckets of its
+    own orders.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = cleanse.latest_sales(batch)
-        _upsert_silver(lake, incoming, _state(lake, "sales_stream", incoming), "sales_stream",
-                       RunContext())
+        lake.upsert(cleanse.latest_sales(batch), "silver", "sales_stream", "OrderID", _latest,
+                    buckets, RunContext())
 
     query = (
         sales_stream(spark, root).writeStream.foreachBatch(upsert)
@@ -94,28 +95,51 @@ def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return lake.read_or_empty("silver", "sales_stream",
-                              spark.createDataFrame([], SALES_SCHEMA))
+    if not lake.bucketed_exists("silver", "sales_stream"):
+        return spark.createDataFrame([], SALES_SCHEMA)
+    return lake.read("silver", "sales_stream").drop(BUCKET)
 
 
-def daily_summary(spark: SparkSession, root: str, lake: Lakehouse) -> DataFrame:
+def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
+                  buckets: int = ORDER_BUCKETS) -> DataFrame:
     """Maintain ``gold.daily_sales_stream`` from the arriving sales, revising only the
-    days that a batch touches (late rows and corrections included)."""
+    days that a batch touches (late rows and corrections included).
+
+    Two bucketed states keep the work proportional to the batch: the latest row per
+    order, bucketed by order id (to find what a batch replaces), and the same rows
+    bucketed by order date (to recompute a day from its bucket alone).  The gold table
+    holds one row per calendar day, so rewriting it is bounded by the calendar.
+    """
+    day = F.col("OrderDate").cast("date")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         run = RunContext()
-        day = F.col("OrderDate").cast("date")
-        incoming = cleanse.latest_sales(batch)
-        current = _state(lake, "sales_daily_state", incoming)
-        replaced = current.join(incoming.select("OrderID"), "OrderID", "left_semi")
-        touched = lake.replace_table(
-            incoming.select(day.alias("day")).unionByName(replaced.select(day.alias("day"))).distinct(),
-            "audit", "sales_daily_touched", run)
-        silver = _upsert_silver(lake, incoming, current, "sales_daily_state", run)
-        recomputed = gold.daily_sales_summary(
-            silver.join(touched, day.eqNullSafe(F.col("day")), "left_semi"))
+        incoming = lake.materialize(cleanse.latest_sales(batch), "sales_batch")
+        previous = lake.read_buckets("silver", "sales_daily_orders",
+                                     bucket_ids(incoming, "OrderID", buckets), incoming.limit(0))
+        previous = previous.join(incoming.select("OrderID"), "OrderID", "left_semi")
+        winners = lake.materialize(_latest(previous, incoming), "sales_winners")
+        days = lake.materialize(
+            previous.select(day.alias("order_date")).unionByName(
+                winners.select(day.alias("order_date"))).distinct(), "sales_days")
+        day_buckets = bucket_ids(days, "order_date", buckets)
+        replaced = incoming.select("OrderID")
+
+        def regroup(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+            return current.join(replaced, "OrderID", "left_anti").unionByName(
+                new_rows.select(*current.columns))
+
+        dated = winners.withColumn("order_date", day)
+        lake.upsert(dated, "silver", "sales_daily_by_date", "order_date", regroup, buckets, run,
+                    touched=day_buckets)
+        lake.upsert(incoming, "silver", "sales_daily_orders", "OrderID", _latest, buckets, run)
+
+        rows = lake.read_buckets("silver", "sales_daily_by_date", day_buckets, dated.limit(0))
+        rows = rows.join(days, rows["order_date"].eqNullSafe(days["order_date"]), "left_semi")
+        recomputed = gold.daily_sales_summary(rows.drop("order_date"))
         published = lake.read_or_empty("gold", "daily_sales_stream", recomputed.limit(0))
-        kept = published.join(touched, F.col("order_date").eqNullSafe(F.col("day")), "left_anti")
+        kept = published.join(days, published["order_date"].eqNullSafe(days["order_date"]),
+                              "left_anti")
         lake.replace_table(kept.unionByName(recomputed), "gold", "daily_sales_stream", run)
 
     query = (

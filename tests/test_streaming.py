@@ -59,3 +59,12 @@ def test_daily_summary_revises_days_like_a_full_rebuild(spark, landing):
     streamed = sales_stream.daily_summary(spark, landing, lake)
     batch = gold.daily_sales_summary(batch_silver(spark, landing))
     assert_same_rows(streamed.collect(), batch.collect())
+
+
+def test_restart_with_a_fresh_catalog_finds_the_bucketed_state(spark, landing):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
+    first = sales_stream.silver_upsert(spark, landing, lake).collect()
+    lake.retire_table("silver", "sales_stream")
+    again = sales_stream.silver_upsert(spark, landing, lake)
+    assert_same_rows(again.collect(), first)
+    assert_same_rows(again.collect(), batch_silver(spark, landing).collect())
