@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -133,8 +133,32 @@ def category_filtered_kpis(by_category: DataFrame, categories: Sequence[str]) ->
     )
 
 
-def filter_facets(summary: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Values a filter offers: each value of ``column`` with how many summary rows it has."""
+def filter_facets(summary: DataFrame, column: str, name: str | None = None,
+                  predicate: Column | None = None) -> DataFrame:
+    """Values a filter offers: each value of ``column`` with how many of its summary rows
+    meet ``predicate`` (the other active filters; every row when none is given)."""
+    counted = F.count(F.lit(1)) if predicate is None else F.count_if(predicate)
     return summary.groupBy(F.col(column).alias(name or column)).agg(
-        F.count(F.lit(1)).alias("rows")
+        counted.cast("bigint").alias("rows")
     )
+
+
+# How each gold summary is presented: (column, descending) pairs, nulls last.
+GOLD_ORDER = {
+    "sales_by_category": [("total_revenue", True), ("Category", False)],
+    "daily_sales_summary": [("order_date", False)],
+    "customer_summary": [("lifetime_value", True), ("CustomerID", False)],
+}
+
+
+def ordered_gold(summary: DataFrame, name: str) -> DataFrame:
+    """A gold summary in its presentation order (categories and customers by revenue,
+    days by date); a stored table has no order of its own, so the order is applied on
+    read."""
+    return summary.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last()
+                             for c, desc in GOLD_ORDER[name]])
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` under ``order_by`` for a repeatable preview."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

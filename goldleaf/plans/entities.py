@@ -106,17 +106,17 @@ def silver_order_detail(spark: SparkSession, root: str) -> DataFrame:
 def customer_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the customer extract into ``silver.customer_merged`` in place.
 
-    The extract's winners are merged with the table as it stands (empty at first):
-    new customers are inserted and a customer is updated only when its incoming row is
-    newer.  Merging is idempotent, so a rerun leaves the table unchanged, and each merge
-    publishes a new table version, so a failed merge leaves the previous one in place.
+    New customers are inserted and a customer is updated only when its incoming row is
+    newer.  The table is bucketed by customer id, so a merge rewrites only the buckets
+    its customers fall in.  Merging is idempotent: a rerun leaves the table unchanged,
+    and any split of the extract into batches, in any order, gives the same table.
     """
     lake = Lakehouse.for_landing(spark, root)
     run = RunContext()
     incoming = silver(spark, root, CUSTOMER, run).drop("load_timestamp")
-    current = lake.read_or_empty("silver", "customer_merged", incoming.limit(0))
-    merged = cleanse.merge_latest(current, incoming, CUSTOMER)
-    return lake.replace_table(merged, "silver", "customer_merged", run)
+    return lake.upsert(incoming, "silver", "customer_merged", "customer_id",
+                       lambda current, new: cleanse.merge_latest(current, new, CUSTOMER),
+                       run=run)
 
 
 # -- gold and analytics -----------------------------------------------------------------------

@@ -141,6 +141,11 @@ def kpi_avg_order(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.kpi_avg_order(category_summary(spark, root))
 
 
+def kpi_weighted_avg_order(spark: SparkSession, root: str) -> DataFrame:
+    """The order-weighted mean order value over all silver orders with an amount."""
+    return dashboard.kpi_weighted_avg_order(latest_sales(spark, root))
+
+
 def kpi_total_customers(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.kpi_total_customers(customer_table(spark, root))
 

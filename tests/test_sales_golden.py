@@ -165,3 +165,12 @@ def test_reconciliation_on_the_hand_case(raw, silver):
     assert all(r["passed"] for r in kpis.collect())
     segments = reconcile.recon_segments(silver, by_category.where("Category <> 'Office'"), daily)
     assert rows(segments, "segment_type", "segment") == [("category", "Office")]
+
+
+def test_facets_with_a_predicate_and_ordered_reads(silver):
+    by_category = gold.sales_by_category(silver)
+    facets = dashboard.filter_facets(by_category, "Category", predicate=F.col("total_orders") > 1)
+    assert rows(facets, "Category", "rows") == sorted([("Tech", 1), ("Home", 1), ("Office", 0)], key=repr)
+    ordered = [r["Category"] for r in dashboard.ordered_gold(by_category, "sales_by_category").collect()]
+    assert ordered == ["Tech", "Home", "Office"]
+    assert dashboard.preview(by_category, 2, [F.col("Category").asc()]).count() == 2
