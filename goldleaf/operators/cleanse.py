@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from goldleaf.operators.dedup import latest_per_key, newest_first, smallest_first
 from goldleaf.operators.mapping import EntityMapping, apply_mapping, target_name
@@ -12,6 +13,17 @@ SALES_COLUMNS = ["OrderID", "Product", "Category", "Amount", "OrderDate", "Custo
 SALES_KEY = ["OrderID"]
 
 
+def add_audit_columns(df: DataFrame, stamps: dict[str, Column],
+                      source_system: str | None = None) -> DataFrame:
+    """Stamp lineage columns: each name in ``stamps`` gets its (run-constant) timestamp,
+    e.g. ``ingested_at``, ``refreshed_at`` or ``load_timestamp``, and ``source_system``
+    the constant origin when given."""
+    columns = dict(stamps)
+    if source_system is not None:
+        columns["source_system"] = F.lit(source_system)
+    return df.withColumns(columns)
+
+
 def sales_order() -> list[Column]:
     """Which sales row of an order wins: the latest ``OrderDate`` (null dates last), ties
     broken by ``Product, Category, Amount, CustomerID`` ascending, nulls last."""
@@ -29,7 +41,7 @@ def silver_sales(bronze: DataFrame, ingested_at: Column) -> DataFrame:
     Zero, negative and null amounts and other nulls pass through; the checks report them.
     Running it on its own output gives the same rows.
     """
-    return latest_sales(bronze).withColumn("ingested_at", ingested_at)
+    return add_audit_columns(latest_sales(bronze), {"ingested_at": ingested_at})
 
 
 def entity_order(mapping: EntityMapping) -> list[Column]:

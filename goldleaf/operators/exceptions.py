@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from goldleaf.functions.columns import EMAIL_PATTERN
 
@@ -145,6 +146,32 @@ def line_total_variance(lines: DataFrame) -> DataFrame:
     )
 
 
+def enforce_schema(df: DataFrame, columns: Sequence[tuple[str, str, T.DataType, bool]],
+                   id_column: str, id_name: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into accepted and quarantined against a declared schema.
+
+    ``columns`` lists ``(source, target, type, mandatory)``.  Accepted rows have every
+    column cast to its declared type.  A row is quarantined when a mandatory value is
+    null or when a present value does not fit its declared type (``try_cast`` gives
+    null); ``missing_columns`` names those columns by target name, in declared order,
+    joined by ','.  Nothing is dropped: accepted plus quarantined rows are the input.
+    """
+    problems = []
+    any_problem = F.lit(False)
+    for source, target, dtype, mandatory in columns:
+        value = F.col(source)
+        bad = value.isNotNull() & value.try_cast(dtype).isNull()
+        if mandatory:
+            bad = bad | value.isNull()
+        problems.append(F.when(bad, F.lit(target)))
+        any_problem = any_problem | bad
+    accepted = df.where(~any_problem).select(
+        *[F.col(source).cast(dtype).alias(source) for source, _, dtype, _ in columns])
+    quarantined = df.where(any_problem).select(
+        F.col(id_column).alias(id_name), F.concat_ws(",", *problems).alias("missing_columns"))
+    return accepted, quarantined
+
+
 def enforce_mandatory(df: DataFrame, mandatory: Sequence[tuple[str, str]], id_column: str,
                       id_name: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted and quarantined; quarantined rows lack a mandatory value.

@@ -4,11 +4,13 @@ against a brute-force pandas answer), merges converge, and the rules catch defec
 from __future__ import annotations
 
 import os
+import tempfile
 from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from goldleaf.operators import cleanse, exceptions
 from goldleaf.operators.mapping import CUSTOMER, ORDER_DETAIL, ORDER_HEADER, PRODUCT
@@ -137,3 +139,26 @@ def test_validate_entities_reports_every_rule_per_layer(spark):
     assert results.where(F.col("passed").isNull()).count() == 0
     failing = {r["check_name"] for r in results.where(~F.col("passed")).collect()}
     assert "calculated:total_due" in failing and "references:customer_id" in failing
+
+
+def test_enforce_schema_quarantines_nulls_and_values_that_do_not_fit(spark):
+    # Made-up rows for the test: an amount that is not a number, and a missing date.
+    rows = spark.createDataFrame(
+        [(1, "12.50", "2024-01-01"), (2, "twelve", "2024-01-02"), (3, "3.00", None)],
+        "id bigint, amount string, day string")
+    declared = [("id", "id", T.LongType(), True), ("amount", "amount", T.DecimalType(19, 4), True),
+                ("day", "order_date", T.DateType(), True)]
+    accepted, quarantined = exceptions.enforce_schema(rows, declared, "id", "id")
+    assert [r["id"] for r in accepted.collect()] == [1]
+    assert accepted.schema["amount"].dataType == T.DecimalType(19, 4)
+    assert sorted((r["id"], r["missing_columns"]) for r in quarantined.collect()) == [
+        (2, "amount"), (3, "order_date")]
+
+
+def test_load_bronze_keeps_every_row_of_every_extract(spark):
+    from goldleaf.plans import ingest
+    root = data_dir(ROOT)
+    loaded = ingest.load_bronze(spark, root, ["raw_category", "raw_product"],
+                                Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-")))
+    for name, (table, rows) in loaded.items():
+        assert rows == table.count() == entities.read_extract(spark, root, name).count()
