@@ -240,13 +240,13 @@ class Lakehouse:
                    if exists else incoming.limit(0))
         merged = merge(current, incoming).withColumn(BUCKET, bucket)
         version = f"{self.table_dir(layer, name)}/v-{run.tag}"
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
         ident = self.qualified(layer, name)
         if not exists:
             self._create_bucketed(ident, merged.drop(BUCKET).schema, version)
-        for b in touched:
-            self._point_bucket(ident, b, f"{version}/{BUCKET}={b}")
-            _touch(self.spark, f"{self.table_dir(layer, name)}/_published/{BUCKET}={b}/v-{run.tag}")
+        self._point_buckets(ident, {b: f"{version}/{BUCKET}={b}" for b in touched})
+        _write_text(self.spark, f"{self.table_dir(layer, name)}/_buckets/v-{run.tag}.txt",
+                    ",".join(str(b) for b in touched))
         self.spark.catalog.refreshTable(ident)
         return self.read(layer, name).drop(BUCKET)
 
@@ -256,10 +256,14 @@ class Lakehouse:
         self.spark.sql(f"CREATE TABLE {ident} ({columns}, {BUCKET} INT) USING parquet "
                        f"PARTITIONED BY ({BUCKET}) LOCATION '{root}'")
 
-    def _point_bucket(self, ident: str, b: int, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) "
-                       f"LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {ident} PARTITION ({BUCKET}={b}) SET LOCATION '{path}'")
+    def _point_buckets(self, ident: str, locations: dict[int, str]) -> None:
+        """Point each bucket's catalog partition at its new folder: two catalog calls per
+        batch whatever the number of buckets.  The table is external, so dropping a
+        partition entry leaves its files in place."""
+        drops = ", ".join(f"PARTITION ({BUCKET}={b})" for b in locations)
+        self.spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS {drops}")
+        adds = " ".join(f"PARTITION ({BUCKET}={b}) LOCATION '{p}'" for b, p in locations.items())
+        self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {adds}")
 
     def read_buckets(self, layer: str, name: str, touched: list[int], empty: DataFrame) -> DataFrame:
         """Rows of the given buckets only (partition pruning), or ``empty`` when the
@@ -269,25 +273,32 @@ class Lakehouse:
         return self.read(layer, name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
 
     def bucketed_exists(self, layer: str, name: str) -> bool:
-        """This lakehouse has a bucketed ``layer.name``; a new session rebuilds the catalog
-        entry from the per-bucket publish markers."""
+        """This lakehouse has a bucketed ``layer.name``.  A new session rebuilds the
+        catalog entry from the version markers (``_buckets/v-<tag>.txt``, each listing
+        the buckets that version published): every bucket points at its latest version."""
         where = self.location(layer, name)
         if where is not None and _strip(where).startswith(_strip(self.storage_root)):
             return True
-        markers_root = f"{self.table_dir(layer, name)}/_published"
-        bucket_dirs = [n for n in _list_names(self.spark, markers_root) if n.startswith(f"{BUCKET}=")]
-        if not bucket_dirs:
-            return False
-        latest = {int(d.split("=", 1)[1]): max(_list_names(self.spark, f"{markers_root}/{d}"))
-                  for d in bucket_dirs}
         table_dir = self.table_dir(layer, name)
+        if not path_exists(self.spark, f"{table_dir}/_buckets"):
+            return False
+        markers = (
+            self.spark.read.text(f"{table_dir}/_buckets")
+            .select(F.regexp_extract(F.input_file_name(), r"(v-[^/]+)\.txt$", 1).alias("version"),
+                    F.explode(F.split("value", ",")).alias("bucket"))
+            .groupBy(F.col("bucket").cast("int").alias("bucket")).agg(F.max("version").alias("version"))
+            .collect()
+        )
+        latest = {r["bucket"]: r["version"] for r in markers}
+        if not latest:
+            return False
         some_bucket, some_version = next(iter(latest.items()))
         schema = self.spark.read.parquet(f"{table_dir}/{some_version}/{BUCKET}={some_bucket}").schema
         ident = self.qualified(layer, name)
         self.ensure_layer(layer)
         self._create_bucketed(ident, schema, f"{table_dir}/{some_version}")
-        for b, version in latest.items():
-            self._point_bucket(ident, b, f"{table_dir}/{version}/{BUCKET}={b}")
+        self._point_buckets(ident, {b: f"{table_dir}/{version}/{BUCKET}={b}"
+                                    for b, version in latest.items()})
         self.spark.catalog.refreshTable(ident)
         return True
 
@@ -346,6 +357,15 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.createNewFile(hadoop_path)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    hadoop_path, fs = _filesystem(spark, path)
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def _list_names(spark: SparkSession, path: str) -> list[str]:
     hadoop_path, fs = _filesystem(spark, path)
     if not fs.exists(hadoop_path):
