@@ -14,6 +14,8 @@ the landed history of earlier runs, so the gate and the run summaries see every
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +53,21 @@ def _log_results(lake: Lakehouse, results: DataFrame, run: RunContext) -> DataFr
                        REFRESH_LOG)
 
 
-def _verdict(lake: Lakehouse, run: RunContext, layer: str) -> str:
+def _verdicts(lake: Lakehouse, run: RunContext, layers: list[str]) -> dict[str, str]:
+    """The gate's verdict for each layer of the run (one short row per layer reaches the
+    driver); a layer without logged results does not pass."""
     logged = lake.read("audit", REFRESH_LOG).where(
-        (F.col("run_id") == run.run_id) & (F.col("layer") == layer))
-    rows = governance.promotion_gate(logged).select("verdict").collect()
-    return rows[0]["verdict"] if rows else "halt"
+        (F.col("run_id") == run.run_id) & F.col("layer").isin(layers))
+    found = {r["layer"]: r["verdict"] for r in governance.promotion_gate(logged).collect()}
+    return {layer: found.get(layer, "halt") for layer in layers}
+
+
+def _concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent Spark jobs from several driver threads; Spark schedules them side
+    by side on the cluster."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def next_run_id(log: DataFrame) -> int:
@@ -74,20 +86,21 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     run = RunContext(run_id=next_run_id(governance_plans.seeded_log(lake, root, REFRESH_LOG)))
     outcome = RefreshOutcome(run)
 
-    def gate(layer: str, results: DataFrame) -> bool:
-        _log_results(lake, results, run)
-        verdict = _verdict(lake, run, layer)
-        outcome.verdicts[layer] = verdict
-        log.info("run %d %s verdict: %s", run.run_id, layer, verdict)
-        if verdict != "promote" and enforce:
-            outcome.stopped_at = layer
+    def gate(results: dict[str, DataFrame]) -> bool:
+        _log_results(lake, union_results(list(results.values())), run)
+        verdicts = _verdicts(lake, run, list(results))
+        outcome.verdicts.update(verdicts)
+        log.info("run %d verdicts: %s", run.run_id, verdicts)
+        blocked = [layer for layer, verdict in verdicts.items() if verdict != "promote"]
+        if blocked and enforce:
+            outcome.stopped_at = blocked[0]
             return False
         return True
 
     # bronze
     bronze_path = lake.stage(bronze_sales(spark, root), "bronze", SALES_TABLE, run)
     bronze = lake.read_staged(bronze_path)
-    if not gate("Bronze", suites.validate_bronze_sales(bronze)):
+    if not gate({"Bronze": suites.validate_bronze_sales(bronze)}):
         return outcome
     bronze = lake.publish("bronze", SALES_TABLE, bronze_path)
     outcome.published.append(f"bronze.{SALES_TABLE}")
@@ -95,7 +108,7 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     # silver, from the published bronze table
     silver_path = lake.stage(cleanse.silver_sales(bronze, run.timestamp()), "silver", SALES_TABLE, run)
     silver = lake.read_staged(silver_path)
-    if not gate("Silver", suites.validate_silver_sales(silver, bronze)):
+    if not gate({"Silver": suites.validate_silver_sales(silver, bronze)}):
         return outcome
     silver = lake.publish("silver", SALES_TABLE, silver_path)
     outcome.published.append(f"silver.{SALES_TABLE}")
@@ -105,16 +118,15 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     builders = {"sales_by_category": gold.sales_by_category,
                 "daily_sales_summary": gold.daily_sales_summary,
                 "customer_summary": gold.customer_summary}
-    staged = {name: lake.stage(build(silver, stamp), "gold", name, run)
-              for name, build in builders.items()}
+    staged = _concurrently({
+        name: (lambda build=build, name=name: lake.stage(build(silver, stamp), "gold", name, run))
+        for name, build in builders.items()})
     tables = {name: lake.read_staged(path) for name, path in staged.items()}
     gold_results = suites.validate_gold_sales(
         tables["sales_by_category"], tables["daily_sales_summary"], tables["customer_summary"])
     cross = suites.cross_layer_checks(bronze, silver, tables["sales_by_category"],
                                       tables["customer_summary"])
-    gold_ok = gate("Gold", gold_results)
-    cross_ok = gate("Cross-Layer", cross)
-    if not (gold_ok and cross_ok):
+    if not gate({"Gold": gold_results, "Cross-Layer": cross}):
         return outcome
     for name, path in staged.items():
         lake.publish("gold", name, path)
