@@ -7,6 +7,7 @@ jobs check that nothing was lost, repeated, nulled or changed in transit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goldleaf.operators import cleanse, reconcile
 from goldleaf.operators.mapping import ORDER_HEADER, target_name
@@ -60,13 +61,9 @@ def recon_row_diff(spark: SparkSession, root: str) -> DataFrame:
 def recon_spot_check(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver orders for a tenth of the order ids and compare with silver."""
     def rebuild(rows: DataFrame) -> DataFrame:
-        return cleanse.silver_entity(rows, ORDER_HEADER, _no_stamp()).drop("load_timestamp")
+        unstamped = F.lit(None).cast("timestamp")
+        return cleanse.silver_entity(rows, ORDER_HEADER, unstamped).drop("load_timestamp")
 
     return reconcile.recon_spot_check(_source(spark, root), silver(spark, root, ORDER_HEADER),
                                       "SalesOrderID", "sales_order_id", rebuild)
 
-
-def _no_stamp():
-    from pyspark.sql import functions as F
-
-    return F.lit(None).cast("timestamp")

@@ -32,6 +32,10 @@ log = logging.getLogger(__name__)
 
 GOLD_TABLES = ("sales_by_category", "daily_sales_summary", "customer_summary")
 
+# Tables an older layout kept in the wrong namespace; dropped from the catalog after a
+# refresh publishes their replacements (their files stay in storage).
+STALE_TABLES = [("bronze", "silver_sales_source")]
+
 
 @dataclass
 class RefreshOutcome:
@@ -131,6 +135,7 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     for name, path in staged.items():
         lake.publish("gold", name, path)
         outcome.published.append(f"gold.{name}")
+    retire_stale_tables(lake, STALE_TABLES)
     return outcome
 
 

@@ -39,18 +39,9 @@ class RunContext:
         return f"{self.started_at:%Y%m%dT%H%M%S%f}-{self.run_id:x}"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Streaming progress and lineage cuts live here, never in a machine-local folder.
-    Raises when the session names none, since a local fallback would not survive the
-    loss of an executor on a cluster.
-    """
+def shared_folder(spark: SparkSession, fallback: str) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``) read from the
+    session, or ``fallback`` (a folder on the same shared storage as the tables) when the
+    session names none.  Never a machine-local temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared, durable folder"
-        )
-    return configured.rstrip("/")
+    return configured.rstrip("/") if configured else fallback.rstrip("/")

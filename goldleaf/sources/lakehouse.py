@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.runtime import RunContext
+from goldleaf.runtime import RunContext, shared_folder
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -312,8 +312,7 @@ class Lakehouse:
         data goes under ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder),
         or under this lakehouse's storage when the session names none.
         """
-        configured = self.spark.conf.get("spark.checkpoint.dir", None)
-        base = configured.rstrip("/") if configured else f"{self.storage_root}/_scratch"
+        base = shared_folder(self.spark, f"{self.storage_root}/_scratch")
         path = f"{base}/goldleaf/{table_identifier(name)}-{RunContext().tag}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators import cleanse, gold
-from goldleaf.runtime import RunContext
+from goldleaf.runtime import RunContext, shared_folder
 from goldleaf.sources.lakehouse import BUCKET, Lakehouse, bucket_ids
 from goldleaf.sources.landing import SALES_SCHEMA, rescue_columns
 
@@ -52,8 +52,7 @@ def sales_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> Da
 
 
 def checkpoint_location(spark: SparkSession, lake: Lakehouse, name: str) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    base = configured.rstrip("/") if configured else f"{lake.storage_root}/_checkpoints"
+    base = shared_folder(spark, f"{lake.storage_root}/_checkpoints")
     digest = lake.storage_root.rstrip("/").rsplit("/", 1)[-1]
     return f"{base}/streams/{digest}/{name}"
 
