@@ -82,7 +82,8 @@ def monthly_category_revenue(silver: DataFrame) -> DataFrame:
 
 
 def sales_lines(
-    detail: DataFrame, header: DataFrame, product: DataFrame, category: DataFrame
+    detail: DataFrame, header: DataFrame, product: DataFrame, category: DataFrame,
+    keep_category_id: bool = False,
 ) -> DataFrame:
     """Each silver order line with its order date, customer, product and category names.
 
@@ -115,10 +116,42 @@ def sales_lines(
             "order_qty",
             "unit_price",
             "line_total",
+            *(["product_category_id"] if keep_category_id else []),
         )
     )
 
 
+def revenue_by_category_tree(lines: DataFrame, category: DataFrame) -> DataFrame:
+    """Quantity, revenue and line count per top-level category and subcategory, with a
+    subtotal per top-level category and a grand total (one ``rollup``).
+
+    ``lines`` carry ``product_category_id``.  A category's top level is its parent, or
+    itself when it has none.  Lines without a known category form the null group at
+    every level.  ``level`` tells the rows apart: ``subcategory``, ``top`` or ``all``.
+    The category hierarchy is a small dimension; adaptive execution broadcasts it only
+    when its measured size allows.
+    """
+    parents = category.select(F.col("ProductCategoryID").alias("__parent_id"),
+                              F.col("Name").alias("__parent_name"))
+    tree = category.join(parents, F.col("ParentProductCategoryID") == F.col("__parent_id"), "left")
+    tree = tree.select(
+        F.col("ProductCategoryID").alias("__category_id"),
+        F.coalesce(F.col("__parent_name"), F.col("Name")).alias("top_category"),
+        F.col("Name").alias("subcategory"),
+    )
+    placed = lines.join(tree, F.col("product_category_id") == F.col("__category_id"), "left")
+    rolled = placed.rollup("top_category", "subcategory").agg(
+        F.sum(F.col("order_qty").cast("bigint")).alias("total_quantity"),
+        F.sum("line_total").alias("total_revenue"),
+        F.count(F.lit(1)).alias("order_lines"),
+        F.grouping_id().alias("__level"),
+    )
+    level = (F.when(F.col("__level") == 0, "subcategory")
+             .when(F.col("__level") == 1, "top").otherwise("all"))
+    return rolled.select("top_category", "subcategory", level.alias("level"), "total_quantity",
+                         "total_revenue", "order_lines")
+
+
 def sales_analytics(lines: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
     """Per month, product name and category name: quantity, mean price, revenue, reach.
 

@@ -135,6 +135,16 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines(spark, root)
 
 
+def revenue_by_category_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per top-level category and subcategory, with subtotals and a grand total."""
+    run = RunContext()
+    category = read_extract(spark, root, CATEGORY_EXTRACT)
+    placed = gold.sales_lines(
+        silver(spark, root, ORDER_DETAIL, run), silver(spark, root, ORDER_HEADER, run),
+        silver(spark, root, PRODUCT, run), category, keep_category_id=True)
+    return gold.revenue_by_category_tree(placed, category)
+
+
 def gold_sales_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Write ``gold.sales_analytics``."""
     run = RunContext()
