@@ -263,12 +263,11 @@ class Unique(Check):
         repeated = (
             df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         )
-        v = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+        rows = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+        keys = F.count(F.lit(1)).cast("string")
+        actual = F.concat(rows.cast("string"), F.lit(" rows in "), keys, F.lit(" repeated keys"))
         return repeated.agg(
-            _outcome(self.name, F.lit("0 repeated rows"),
-                     F.concat(v.cast("string"), F.lit(" rows in ")
-                              , F.count(F.lit(1)).cast("string"), F.lit(" repeated keys")), v)
-            .alias("r")
+            _outcome(self.name, F.lit("0 repeated rows"), actual, rows).alias("r")
         ).select("r.*")
 
 

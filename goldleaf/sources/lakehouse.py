@@ -194,13 +194,8 @@ class Lakehouse:
         self.ensure_layer(layer)
         root = self.table_dir(layer, name)
         df.write.mode("errorifexists").parquet(f"{root}/append-{uuid.uuid4().hex}")
-        ident = self.qualified(layer, name)
-        if not self.appended_exists(layer, name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-            self.spark.catalog.createTable(
-                ident, path=root, source="parquet", recursiveFileLookup="true"
-            )
-        self.spark.catalog.refreshTable(ident)
+        self.appended_exists(layer, name)
+        self.spark.catalog.refreshTable(self.qualified(layer, name))
         return self.read(layer, name)
 
     # -- bucketed upserts ------------------------------------------------------------------
