@@ -205,7 +205,10 @@ ORDER_DETAIL = EntityMapping(
                   minimum=0, maximum=1),
         ColumnMap("LineTotal", "line_total", MONEY, nullable=False),
     ),
-    calculated=(("line_total", "order_qty * unit_price * (1 - unit_price_discount)"),),
+    # Exact: quantity times price fits decimal(25,4) and the discount factor decimal(12,4),
+    # so the product is decimal(38,8) and is rounded only once.
+    calculated=(("line_total", "cast(order_qty as decimal(5,0)) * unit_price"
+                               " * cast(1 - unit_price_discount as decimal(12,4))"),),
 )
 
 ENTITIES = {"customer": CUSTOMER, "product": PRODUCT, "order_header": ORDER_HEADER,

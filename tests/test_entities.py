@@ -162,3 +162,12 @@ def test_load_bronze_keeps_every_row_of_every_extract(spark):
                                 Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-")))
     for name, (table, rows) in loaded.items():
         assert rows == table.count() == entities.read_extract(spark, root, name).count()
+
+
+def test_calculated_rule_and_variance_report_agree(spark):
+    root = data_dir("sf0.01")
+    results = entities.validate_entities(spark, root)
+    flagged = results.where("table_name = 'sales_order_detail' AND check_name = 'calculated:line_total'")
+    assert flagged.first()["violations"] == entities.line_total_variance(spark, root).count()
+    totals = results.where("table_name = 'sales_order' AND check_name = 'calculated:total_due'")
+    assert totals.first()["violations"] == entities.total_due_variance(spark, root).count()
