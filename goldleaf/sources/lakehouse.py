@@ -108,12 +108,14 @@ class Lakehouse:
         return self.spark.table(self.qualified(layer, name))
 
     # -- writes ---------------------------------------------------------------------
-    def _publish(self, layer: str, name: str, path: str) -> DataFrame:
+    def _publish(self, layer: str, name: str, path: str, schema=None) -> DataFrame:
         """Point ``layer.name`` at the fully written ``path`` and record the publish in a
-        marker file (``_published/<version>``) that outlives the session catalog."""
+        marker file (``_published/<version>``) that outlives the session catalog.  The
+        catalog entry is moved in place when the columns are unchanged, else recreated."""
         ident = self.qualified(layer, name)
-        new_schema = self.spark.read.parquet(path).schema
-        if self.spark.catalog.tableExists(ident) and self.read(layer, name).schema == new_schema:
+        new_schema = schema if schema is not None else self.spark.read.parquet(path).schema
+        if self.spark.catalog.tableExists(ident) and _columns(self.read(layer, name).schema) \
+                == _columns(new_schema):
             self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
@@ -132,7 +134,7 @@ class Lakehouse:
     ) -> DataFrame:
         """Wholly replace ``layer.name`` with ``df`` and return the table as stored."""
         path = self.stage(df, layer, name, run, partition_by)
-        return self._publish(layer, name, path)
+        return self._publish(layer, name, path, df.schema)
 
     def stage(
         self,
@@ -336,6 +338,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _columns(schema) -> list[tuple[str, str]]:
+    """Names and types of a schema, ignoring nullability (Parquet reads back nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _strip(path: str) -> str:
     return path.replace("file:", "").rstrip("/")
 
