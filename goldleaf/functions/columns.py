@@ -22,11 +22,6 @@ def half_up(col: Column | str, scale: int) -> Column:
     return F.round(F.col(col) if isinstance(col, str) else col, scale)
 
 
-def count_where(condition: Column) -> Column:
-    """Number of rows where ``condition`` is true (nulls do not count), as ``bigint``."""
-    return F.count_if(condition).cast("bigint")
-
-
 def all_equal_null_safe(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair of columns is equal, two nulls counting as equal."""
     result = F.lit(True)

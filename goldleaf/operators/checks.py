@@ -21,22 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RESULT_COLUMNS = ["layer", "table_name", "check_name", "expected", "actual", "violations",
-                  "passed"]
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("expected", T.StringType()),
-        T.StructField("actual", T.StringType()),
-        T.StructField("violations", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)
-
-
 def _text(value) -> Column:
     return F.coalesce(F.lit(value).cast("string") if not isinstance(value, Column)
                       else value.cast("string"), F.lit("null"))

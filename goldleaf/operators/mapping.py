@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldleaf.functions.columns import EMAIL_PATTERN
+
 SOURCE_SYSTEM = "SQL_ONPREM"
 
 BIGINT = T.LongType()
@@ -68,12 +70,6 @@ class EntityMapping:
     def source_columns(self) -> list[str]:
         return [c.source for c in self.columns if c.source is not None]
 
-    def column(self, target: str) -> ColumnMap:
-        for c in self.columns:
-            if c.target == target:
-                return c
-        raise KeyError(target)
-
     def column_target(self, source: str) -> str:
         for c in self.columns:
             if c.source == source:
@@ -128,7 +124,7 @@ CUSTOMER = EntityMapping(
             "email_address",
             TEXT,
             transform="lower",
-            pattern=r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z",
+            pattern=EMAIL_PATTERN,
         ),
         ColumnMap("Phone", "phone", TEXT),
         ColumnMap("CompanyName", "company_name", TEXT),
