@@ -33,14 +33,19 @@ SALES_EXTRACT = "raw_sales"
 # Hash buckets of the streaming state tables; a micro-batch rewrites only its buckets.
 ORDER_BUCKETS = 64
 
+# Arriving files taken per micro-batch: larger batches spread each bucket rewrite over more
+# rows.
+FILES_PER_BATCH = 100
+
 
 def arriving_files(root: str, table: str) -> str:
     """Glob of the files of ``table`` landing in ``root``: ``<table>*.parquet``."""
     return f"{root.rstrip('/')}/{table}*.parquet"
 
 
-def sales_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales extract as a stream of arriving files, oldest first."""
+def sales_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The sales extract as a stream of arriving files, oldest first, at most
+    ``files_per_batch`` files per micro-batch."""
     pattern = arriving_files(root, SALES_EXTRACT)
     schema = spark.read.parquet(pattern).schema
     return (
@@ -57,11 +62,12 @@ def checkpoint_location(spark: SparkSession, lake: Lakehouse, name: str) -> str:
     return f"{base}/streams/{digest}/{name}"
 
 
-def bronze_append(spark: SparkSession, root: str, lake: Lakehouse) -> DataFrame:
+def bronze_append(spark: SparkSession, root: str, lake: Lakehouse,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append arriving sales rows to ``bronze.sales_stream`` exactly once; returns the table."""
     target = lake.table_dir("bronze", "sales_stream")
     query = (
-        rescue_columns(sales_stream(spark, root), SALES_SCHEMA)
+        rescue_columns(sales_stream(spark, root, files_per_batch), SALES_SCHEMA)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_location(spark, lake, "bronze_sales"))
         .trigger(availableNow=True)
@@ -76,7 +82,7 @@ def _latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse,
-                  buckets: int = ORDER_BUCKETS) -> DataFrame:
+                  buckets: int = ORDER_BUCKETS, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep ``silver.sales_stream`` at the latest row per order as files arrive.
 
     The table is bucketed by order id; a micro-batch rewrites only the buckets of its
@@ -88,7 +94,7 @@ def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse,
                     buckets, RunContext())
 
     query = (
-        sales_stream(spark, root).writeStream.foreachBatch(upsert)
+        sales_stream(spark, root, files_per_batch).writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_location(spark, lake, "silver_sales"))
         .trigger(availableNow=True)
         .start()
@@ -100,7 +106,7 @@ def silver_upsert(spark: SparkSession, root: str, lake: Lakehouse,
 
 
 def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
-                  buckets: int = ORDER_BUCKETS) -> DataFrame:
+                  buckets: int = ORDER_BUCKETS, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain ``gold.daily_sales_stream`` from the arriving sales, revising only the
     days that a batch touches (late rows and corrections included).
 
@@ -142,7 +148,7 @@ def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
         lake.replace_table(kept.unionByName(recomputed), "gold", "daily_sales_stream", run)
 
     query = (
-        sales_stream(spark, root).writeStream.foreachBatch(refresh)
+        sales_stream(spark, root, files_per_batch).writeStream.foreachBatch(refresh)
         .option("checkpointLocation", checkpoint_location(spark, lake, "daily_sales"))
         .trigger(availableNow=True)
         .start()

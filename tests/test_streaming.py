@@ -38,8 +38,8 @@ def landing():
 
 def test_bronze_append_is_exactly_once_across_restarts(spark, landing):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
-    first = sales_stream.bronze_append(spark, landing, lake)
-    again = sales_stream.bronze_append(spark, landing, lake)
+    first = sales_stream.bronze_append(spark, landing, lake, files_per_batch=1)
+    again = sales_stream.bronze_append(spark, landing, lake, files_per_batch=1)
     raw = spark.read.parquet(os.path.join(landing, "raw_sales-*.parquet"))
     cols = cleanse.SALES_COLUMNS
     assert_same_rows(again.select(*cols).collect(), raw.select(*cols).collect())
@@ -49,22 +49,25 @@ def test_bronze_append_is_exactly_once_across_restarts(spark, landing):
 
 def test_silver_upsert_matches_batch_silver(spark, landing):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
-    streamed = sales_stream.silver_upsert(spark, landing, lake)
-    streamed = sales_stream.silver_upsert(spark, landing, lake)
+    streamed = sales_stream.silver_upsert(spark, landing, lake, files_per_batch=1)
+    streamed = sales_stream.silver_upsert(spark, landing, lake, files_per_batch=1)
     assert_same_rows(streamed.collect(), batch_silver(spark, landing).collect())
+    # one published version per micro-batch: four files, four batches, none replayed
+    markers = os.listdir(lake.table_dir("silver", "sales_stream").replace("file:", "") + "/_buckets")
+    assert len([m for m in markers if m.endswith(".txt")]) == 4
 
 
 def test_daily_summary_revises_days_like_a_full_rebuild(spark, landing):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
-    streamed = sales_stream.daily_summary(spark, landing, lake)
+    streamed = sales_stream.daily_summary(spark, landing, lake, files_per_batch=1)
     batch = gold.daily_sales_summary(batch_silver(spark, landing))
     assert_same_rows(streamed.collect(), batch.collect())
 
 
 def test_restart_with_a_fresh_catalog_finds_the_bucketed_state(spark, landing):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
-    first = sales_stream.silver_upsert(spark, landing, lake).collect()
+    first = sales_stream.silver_upsert(spark, landing, lake, files_per_batch=1).collect()
     lake.retire_table("silver", "sales_stream")
-    again = sales_stream.silver_upsert(spark, landing, lake)
+    again = sales_stream.silver_upsert(spark, landing, lake, files_per_batch=1)
     assert_same_rows(again.collect(), first)
     assert_same_rows(again.collect(), batch_silver(spark, landing).collect())
