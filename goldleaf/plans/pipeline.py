@@ -74,11 +74,6 @@ def _concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
         return {name: future.result() for name, future in futures.items()}
 
 
-def next_run_id(log: DataFrame) -> int:
-    top = log.agg(F.max("run_id")).collect()[0][0]
-    return (top or 0) + 1
-
-
 def refresh(spark: SparkSession, root: str, enforce: bool = True,
             lake: Lakehouse | None = None) -> RefreshOutcome:
     """Run the flat sales refresh from ``root`` into ``lake``.
@@ -87,7 +82,8 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     published; without it every layer is published and the verdicts are only reported.
     """
     lake = lake or Lakehouse.for_landing(spark, root)
-    run = RunContext(run_id=next_run_id(governance_plans.seeded_log(lake, root, REFRESH_LOG)))
+    run = RunContext(run_id=governance_plans.next_run_id(
+        governance_plans.seeded_log(lake, root, REFRESH_LOG)))
     outcome = RefreshOutcome(run)
 
     def gate(results: dict[str, DataFrame]) -> bool:
