@@ -19,7 +19,7 @@ from goldleaf.operators.mapping import (
     PRODUCT,
     EntityMapping,
 )
-from goldleaf.runtime import RunContext
+from goldleaf.runtime import RunContext, run_concurrently
 from goldleaf.sources.lakehouse import Lakehouse
 from goldleaf.sources.landing import read_extract
 
@@ -264,11 +264,14 @@ def validate_entities(spark: SparkSession, root: str) -> DataFrame:
         "order_header": raw(spark, root, ORDER_HEADER),
         "product": raw(spark, root, PRODUCT),
     }
+    mappings = (CUSTOMER, PRODUCT, ORDER_HEADER, ORDER_DETAIL)
+    silvers = run_concurrently({m.silver_table: (lambda m=m: shared_silver(spark, root, m, run))
+                                for m in mappings})
     results = []
-    for m in (CUSTOMER, PRODUCT, ORDER_HEADER, ORDER_DETAIL):
+    for m in mappings:
         bronze = cleanse.bronze_entity(raw(spark, root, m), m, run.timestamp())
         checks: list[Check] = suites.entity_checks(m, "bronze", parents)
         results.append(run_suite(bronze, "Bronze", m.bronze_table, checks))
-        results.append(run_suite(shared_silver(spark, root, m, run), "Silver", m.silver_table,
+        results.append(run_suite(silvers[m.silver_table], "Silver", m.silver_table,
                                  suites.entity_checks(m, "silver", parents)))
     return union_results(results)

@@ -14,8 +14,6 @@ the landed history of earlier runs, so the gate and the run summaries see every
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,7 @@ from goldleaf.operators import cleanse, gold, governance, suites
 from goldleaf.operators.checks import union_results
 from goldleaf.plans import governance as governance_plans
 from goldleaf.plans.sales import SALES_TABLE, bronze_sales
-from goldleaf.runtime import RunContext
+from goldleaf.runtime import RunContext, run_concurrently
 from goldleaf.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -66,14 +64,6 @@ def _verdicts(lake: Lakehouse, run: RunContext, layers: list[str]) -> dict[str,
     return {layer: found.get(layer, "halt") for layer in layers}
 
 
-def _concurrently(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
-    """Run independent Spark jobs from several driver threads; Spark schedules them side
-    by side on the cluster."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def refresh(spark: SparkSession, root: str, enforce: bool = True,
             lake: Lakehouse | None = None) -> RefreshOutcome:
     """Run the flat sales refresh from ``root`` into ``lake``.
@@ -118,7 +108,7 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     builders = {"sales_by_category": gold.sales_by_category,
                 "daily_sales_summary": gold.daily_sales_summary,
                 "customer_summary": gold.customer_summary}
-    staged = _concurrently({
+    staged = run_concurrently({
         name: (lambda build=build, name=name: lake.stage(build(silver, stamp), "gold", name, run))
         for name, build in builders.items()})
     tables = {name: lake.read_staged(path) for name, path in staged.items()}

@@ -7,6 +7,8 @@ A run carries one id and one timestamp so that every table it writes stamps the
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -45,3 +47,13 @@ def shared_folder(spark: SparkSession, fallback: str) -> str:
     session names none.  Never a machine-local temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     return configured.rstrip("/") if configured else fallback.rstrip("/")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads; Spark schedules their
+    jobs side by side on the cluster.  Returns each task's result by name."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
