@@ -233,19 +233,21 @@ def recon_row_diff(source: DataFrame, source_columns: Sequence[str], bronze: Dat
 
 
 def recon_spot_check(bronze: DataFrame, silver: DataFrame, key: str, silver_key: str,
-                     rebuild, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+                     rebuild, fraction: float = 0.1, seed: int = 17,
+                     keep=lambda df: df) -> DataFrame:
     """Reapply the silver rules to a repeatable sample of keys and count, per silver
     column, rows that differ from stored silver (nulls equal; a key on one side only
     differs in every column).
 
     The sample is the keys whose seeded hash falls below the ``fraction`` quantile of
     all key hashes, found with a mergeable quantile sketch (rank error 1/10000), so the
-    sample is ``fraction`` of the keys to within 0.01%.
+    sample is ``fraction`` of the keys to within 0.01%.  The sample is used three times;
+    ``keep`` (for example ``Lakehouse.materialize``) computes it once.
     """
     hashed = F.xxhash64(F.col(key), F.lit(seed))
     keys = bronze.where(F.col(key).isNotNull()).select(F.col(key)).distinct().withColumn("__h", hashed)
     cut = keys.select(F.percentile_approx("__h", fraction, 10000)).scalar()
-    sample = keys.where(F.col("__h") <= cut).select(F.col(key).alias("__k"))
+    sample = keep(keys.where(F.col("__h") <= cut).select(F.col(key).alias("__k")))
     rebuilt = rebuild(bronze.join(sample, F.col(key) == F.col("__k"), "left_semi"))
     columns = [c for c in silver.columns if c != "load_timestamp" and c in rebuilt.columns]
     stored = silver.join(sample, F.col(silver_key) == F.col("__k"), "left_semi")

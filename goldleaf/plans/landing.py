@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from goldleaf.operators import cleanse, reconcile
 from goldleaf.operators.mapping import ORDER_HEADER, target_name
 from goldleaf.plans.entities import silver
+from goldleaf.sources.lakehouse import Lakehouse
 from goldleaf.sources.landing import read_extract
 
 LANDED_HEADER = "landed_order_header"
@@ -64,6 +65,8 @@ def recon_spot_check(spark: SparkSession, root: str) -> DataFrame:
         unstamped = F.lit(None).cast("timestamp")
         return cleanse.silver_entity(rows, ORDER_HEADER, unstamped).drop("load_timestamp")
 
+    lake = Lakehouse.for_landing(spark, root)
     return reconcile.recon_spot_check(_source(spark, root), silver(spark, root, ORDER_HEADER),
-                                      "SalesOrderID", "sales_order_id", rebuild)
+                                      "SalesOrderID", "sales_order_id", rebuild,
+                                      keep=lambda sample: lake.materialize(sample, "spot_sample"))
 
