@@ -81,39 +81,43 @@ def recon_segments(silver: DataFrame, by_category: DataFrame, daily: DataFrame)
     return missing_cats.unionByName(missing_days)
 
 
-def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame) -> DataFrame:
+def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame,
+               keep=lambda df: df) -> DataFrame:
     """Dashboard KPIs and revenue per category, recomputed from silver against gold.
 
     ``passed`` compares the two values after rounding half up to 2 places, two nulls
-    counting as equal.
+    counting as equal.  Silver is read twice (one aggregate for the totals, one grouping
+    by category) and the gold category summary once; ``keep`` (for example
+    ``Lakehouse.materialize``) computes each frame used twice only once.
     """
-    cat_means = silver.groupBy("Category").agg(F.round(F.avg("Amount"), 2).alias("m"))
-
-    def kpis(parts: dict[str, DataFrame]) -> DataFrame:
-        rows = [F.struct(F.lit(name).alias("kpi_name"), F.lit(None).cast("string").alias("category"),
-                         F.col(name).cast("decimal(38,8)").alias("value")) for name in parts]
-        return gather(parts).select(F.inline(F.array(*rows)))
-
-    silver_side = kpis({
-        "total_revenue": value(silver, F.sum("Amount")),
-        "total_orders": _rows(silver),
-        "avg_order_value": value(cat_means, F.avg("m")),
-        "total_customers": value(silver, F.count_distinct("CustomerID")),
-    }).unionByName(
-        silver.groupBy("Category").agg(F.sum("Amount").alias("v")).select(
-            F.lit("category_revenue").alias("kpi_name"), F.col("Category").alias("category"),
-            F.col("v").cast("decimal(38,8)").alias("value"))
-    )
-    gold_side = kpis({
-        "total_revenue": value(by_category, F.sum("total_revenue")),
-        "total_orders": value(by_category, F.coalesce(F.sum("total_orders"), F.lit(0))),
-        "avg_order_value": value(by_category, F.avg("avg_order_value")),
-        "total_customers": value(by_customer, F.count("CustomerID")),
-    }).unionByName(
-        by_category.select(F.lit("category_revenue").alias("kpi_name"),
-                           F.col("Category").alias("category"),
-                           F.col("total_revenue").cast("decimal(38,8)").alias("value"))
-    )
+    def kpi_rows(totals: DataFrame) -> DataFrame:
+        names = ["total_revenue", "total_orders", "avg_order_value", "total_customers"]
+        rows = [F.struct(F.lit(n).alias("kpi_name"), F.lit(None).cast("string").alias("category"),
+                         F.col(n).cast("decimal(38,8)").alias("value")) for n in names]
+        return totals.select(F.inline(F.array(*rows)))
+
+    def category_rows(df: DataFrame, revenue: str) -> DataFrame:
+        return df.select(F.lit("category_revenue").alias("kpi_name"),
+                         F.col("Category").alias("category"),
+                         F.col(revenue).cast("decimal(38,8)").alias("value"))
+
+    per_category = keep(silver.groupBy("Category").agg(
+        F.sum("Amount").alias("revenue"), F.round(F.avg("Amount"), 2).alias("mean")))
+    silver_totals = gather([
+        silver.agg(F.sum("Amount").alias("total_revenue"),
+                   F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+                   F.count_distinct("CustomerID").alias("total_customers")),
+        per_category.agg(F.avg("mean").alias("avg_order_value")),
+    ])
+    categories = keep(by_category)
+    gold_totals = gather([
+        categories.agg(F.sum("total_revenue").alias("total_revenue"),
+                       F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
+                       F.avg("avg_order_value").alias("avg_order_value")),
+        by_customer.agg(F.count("CustomerID").alias("total_customers")),
+    ])
+    silver_side = kpi_rows(silver_totals).unionByName(category_rows(per_category, "revenue"))
+    gold_side = kpi_rows(gold_totals).unionByName(category_rows(categories, "total_revenue"))
     s = silver_side.select(F.col("kpi_name").alias("s_kpi"), F.col("category").alias("s_cat"),
                            F.col("value").alias("silver_value"))
     g = gold_side.select(F.col("kpi_name").alias("g_kpi"), F.col("category").alias("g_cat"),

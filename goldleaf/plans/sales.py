@@ -265,8 +265,10 @@ def recon_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_kpis(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lakehouse.for_landing(spark, root)
     silver = shared_silver(spark, root)
-    return reconcile.recon_kpis(silver, gold.sales_by_category(silver), gold.customer_summary(silver))
+    return reconcile.recon_kpis(silver, gold.sales_by_category(silver), gold.customer_summary(silver),
+                                keep=lambda df: lake.materialize(df, "recon_kpis_part"))
 
 
 def recon_row_variance(spark: SparkSession, root: str) -> DataFrame:
