@@ -35,6 +35,7 @@ KEYED_EXTRACTS = {
 
 
 def raw(spark: SparkSession, root: str, mapping: EntityMapping) -> DataFrame:
+    """The landed extract of an entity."""
     return read_extract(spark, root, mapping.source_table)
 
 
@@ -66,18 +67,22 @@ def _load_bronze(spark: SparkSession, root: str, mapping: EntityMapping) -> Data
 
 
 def bronze_customer_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the customer extract into bronze: target names, load timestamp, source system."""
     return _load_bronze(spark, root, CUSTOMER)
 
 
 def bronze_product_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the product extract into bronze: target names and a load timestamp."""
     return _load_bronze(spark, root, PRODUCT)
 
 
 def bronze_order_header_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the order header extract into bronze: target names and a load timestamp."""
     return _load_bronze(spark, root, ORDER_HEADER)
 
 
 def bronze_order_detail_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the order line extract into bronze: target names and a load timestamp."""
     return _load_bronze(spark, root, ORDER_DETAIL)
 
 
@@ -88,18 +93,22 @@ def _build_silver(spark: SparkSession, root: str, mapping: EntityMapping) -> Dat
 
 
 def silver_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver customers: the current row per customer, e-mail in lower case."""
     return _build_silver(spark, root, CUSTOMER)
 
 
 def silver_product(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver products: the current row per product, product number in upper case."""
     return _build_silver(spark, root, PRODUCT)
 
 
 def silver_sales_order(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver orders: one row per order, dates without time, status as status_code."""
     return _build_silver(spark, root, ORDER_HEADER)
 
 
 def silver_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver order lines: one row per order line id."""
     return _build_silver(spark, root, ORDER_DETAIL)
 
 
@@ -132,6 +141,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Silver order lines with their order date, customer, product name and category name."""
     return lines(spark, root)
 
 
@@ -158,10 +168,12 @@ def sales_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five product names with the highest revenue in each calendar month."""
     return gold.top_products_by_month(lines(spark, root))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the most order lines, with their line counts."""
     return sketches.top_frequent(raw(spark, root, ORDER_DETAIL), "ProductID", 10, "lines")
 
 
@@ -186,30 +198,36 @@ def orphan_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver customer and customer rule it breaks."""
     return exceptions.customer_exceptions(silver(spark, root, CUSTOMER))
 
 
 def product_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver product and product rule it breaks."""
     return exceptions.product_exceptions(silver(spark, root, PRODUCT),
                                          read_extract(spark, root, CATEGORY_EXTRACT))
 
 
 def order_header_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver order and order header rule it breaks."""
     return exceptions.order_header_exceptions(silver(spark, root, ORDER_HEADER),
                                               raw(spark, root, CUSTOMER))
 
 
 def order_detail_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver order line and order line rule it breaks."""
     return exceptions.order_detail_exceptions(silver(spark, root, ORDER_DETAIL),
                                               raw(spark, root, ORDER_HEADER),
                                               raw(spark, root, PRODUCT))
 
 
 def total_due_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders whose total due differs from its parts, with the variance."""
     return exceptions.total_due_variance(silver(spark, root, ORDER_HEADER))
 
 
 def line_total_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Silver order lines whose line total differs from its formula, with the variance."""
     return exceptions.line_total_variance(silver(spark, root, ORDER_DETAIL))
 
 
@@ -238,10 +256,12 @@ def _keyed(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, str]]:
 
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls per column and repeated keys of each source extract."""
     return profile.source_profile(_keyed(spark, root))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every key value occurring more than once in a source extract, with its count."""
     return profile.duplicate_keys_of(_keyed(spark, root))
 
 

@@ -16,14 +16,17 @@ SIGNOFF = "signoff"
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Passed, failed and total checks per run and layer, plus an overall row per run."""
     return governance.validation_summary(read_extract(spark, root, CHECK_LOG))
 
 
 def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The promotion verdict per run and layer from the logged checks."""
     return governance.promotion_gate(read_extract(spark, root, CHECK_LOG))
 
 
 def signoff_checklist(spark: SparkSession, root: str) -> DataFrame:
+    """The seven sign-off checklist items per run and layer, satisfied or not."""
     return governance.signoff_checklist(read_extract(spark, root, CHECK_LOG),
                                         read_extract(spark, root, SIGNOFF))
 

@@ -33,28 +33,34 @@ def _landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_source_bronze_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of the source order header and its landed copy."""
     return reconcile.recon_source_counts(_source(spark, root), _landed(spark, root))
 
 
 def recon_null_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per key and date column on each side; landing may not add any."""
     return reconcile.recon_null_drift(_source(spark, root), _landed(spark, root), KEY_AND_DATES)
 
 
 def recon_duplicate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids repeated more often in the landed copy than in the source."""
     return reconcile.recon_duplicate_drift(_source(spark, root), "SalesOrderID",
                                            _landed(spark, root), "sales_order_id", "sales_order_id")
 
 
 def recon_load_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows missing their load timestamp."""
     return reconcile.recon_load_timestamp(_landed(spark, root))
 
 
 def recon_checksum(spark: SparkSession, root: str) -> DataFrame:
+    """Order-independent checksums of the source and the landed copy, and whether they agree."""
     return reconcile.recon_checksum(_source(spark, root), SOURCE_COLUMNS, _landed(spark, root),
                                     BRONZE_COLUMNS)
 
 
 def recon_row_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose copy count differs between the source and the landed copy."""
     return reconcile.recon_row_diff(_source(spark, root), SOURCE_COLUMNS, _landed(spark, root),
                                     BRONZE_COLUMNS)
 

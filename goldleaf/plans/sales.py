@@ -50,14 +50,17 @@ def shared_silver(spark: SparkSession, root: str, run: RunContext | None = None)
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The gold category summary computed from the landed sales (no audit column)."""
     return gold.sales_by_category(latest_sales(spark, root))
 
 
 def day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The gold daily summary computed from the landed sales (no audit column)."""
     return gold.daily_sales_summary(latest_sales(spark, root))
 
 
 def customer_table(spark: SparkSession, root: str) -> DataFrame:
+    """The gold customer summary computed from the landed sales (no audit column)."""
     return gold.customer_summary(latest_sales(spark, root))
 
 
@@ -101,43 +104,53 @@ def build_customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dashboard --------------------------------------------------------------------------
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Bar chart data: total revenue per category."""
     return dashboard.revenue_by_category(category_summary(spark, root))
 
 
 def orders_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Pie chart data: orders per category and each category's share of all orders."""
     return dashboard.orders_by_category(category_summary(spark, root))
 
 
 def category_kpi_table(spark: SparkSession, root: str) -> DataFrame:
+    """Table data: orders, revenue, average order value and unique customers per category."""
     return dashboard.category_kpi_table(category_summary(spark, root))
 
 
 def daily_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Line chart data: revenue per order date, days without sales left out."""
     return dashboard.daily_revenue_trend(day_summary(spark, root))
 
 
 def date_range_revenue_trend(spark: SparkSession, root: str, start: date | None = DEFAULT_START,
                              end: date | None = DEFAULT_END) -> DataFrame:
+    """Line chart data under the date filter: revenue per date between two dates, inclusive."""
     return dashboard.daily_revenue_trend(day_summary(spark, root), start, end)
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty customers with the highest lifetime value, ranked, with their whole summary."""
     return dashboard.top_customers(customer_table(spark, root))
 
 
 def customer_orders_dist(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram data: how many customers placed each number of orders."""
     return dashboard.customer_orders_dist(customer_table(spark, root))
 
 
 def kpi_total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Counter: revenue over all categories."""
     return dashboard.kpi_total_revenue(category_summary(spark, root))
 
 
 def kpi_total_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Counter: orders over all categories."""
     return dashboard.kpi_total_orders(category_summary(spark, root))
 
 
 def kpi_avg_order(spark: SparkSession, root: str) -> DataFrame:
+    """Counter: the unweighted mean of the category averages, as the dashboard shows it."""
     return dashboard.kpi_avg_order(category_summary(spark, root))
 
 
@@ -147,23 +160,28 @@ def kpi_weighted_avg_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_total_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Counter: customers in the customer summary, the null customer left out."""
     return dashboard.kpi_total_customers(customer_table(spark, root))
 
 
 def category_filter_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The category filter's values, each with its number of summary rows."""
     return dashboard.filter_facets(category_summary(spark, root), "Category")
 
 
 def date_filter_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The date filter's values, each with its number of daily summary rows."""
     return dashboard.filter_facets(day_summary(spark, root), "order_date")
 
 
 def category_filtered_kpis(spark: SparkSession, root: str,
                            categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """The three category counters under a category selection (empty selects all)."""
     return dashboard.category_filtered_kpis(category_summary(spark, root), categories)
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders per month and category, with each category's share of the month."""
     return gold.monthly_category_revenue(latest_sales(spark, root))
 
 
@@ -188,15 +206,18 @@ def _silver_stamped(spark: SparkSession, root: str, run: RunContext) -> DataFram
 
 
 def validate_bronze_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The six bronze expectations on the sales extract as loaded."""
     return suites.validate_bronze_sales(bronze_sales(spark, root))
 
 
 def validate_silver_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The seven silver expectations on the cleansed sales of this run."""
     run = RunContext()
     return suites.validate_silver_sales(_silver_stamped(spark, root, run), bronze_sales(spark, root))
 
 
 def validate_gold_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The ten gold expectations on the three gold sales summaries."""
     silver = shared_silver(spark, root)
     return suites.validate_gold_sales(gold.sales_by_category(silver),
                                       gold.daily_sales_summary(silver),
@@ -204,6 +225,7 @@ def validate_gold_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_layer_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts across layers: silver within bronze, gold order counts equal to silver."""
     silver = shared_silver(spark, root)
     return suites.cross_layer_checks(read_extract(spark, root, SALES_EXTRACT), silver,
                                      gold.sales_by_category(silver), gold.customer_summary(silver))
@@ -237,11 +259,13 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_silver_count(spark: SparkSession, root: str) -> DataFrame:
+    """Silver must not hold more rows than bronze."""
     return reconcile.recon_silver_count(read_extract(spark, root, SALES_EXTRACT),
                                         latest_sales(spark, root))
 
 
 def recon_gold_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Summed gold order counts of the category and customer summaries against silver rows."""
     silver = shared_silver(spark, root)
     return reconcile.recon_gold_orders(silver, {
         "sales_by_category": gold.sales_by_category(silver),
@@ -250,6 +274,7 @@ def recon_gold_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each gold summary against silver, to two places."""
     silver = shared_silver(spark, root)
     return reconcile.recon_revenue(silver, {
         "sales_by_category": (gold.sales_by_category(silver), "total_revenue"),
@@ -259,12 +284,14 @@ def recon_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Categories and calendar days expected in gold but missing from it."""
     silver = shared_silver(spark, root)
     return reconcile.recon_segments(silver, gold.sales_by_category(silver),
                                     gold.daily_sales_summary(silver))
 
 
 def recon_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard KPIs and per-category revenue recomputed from silver against the gold values."""
     lake = Lakehouse.for_landing(spark, root)
     silver = shared_silver(spark, root)
     return reconcile.recon_kpis(silver, gold.sales_by_category(silver), gold.customer_summary(silver),
@@ -272,6 +299,7 @@ def recon_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recon_row_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows explained as silver rows plus removals by reason."""
     raw = read_extract(spark, root, SALES_EXTRACT).select(*cleanse.SALES_COLUMNS)
     silver = shared_silver(spark, root)
     removed = dedup.removed_rows(raw, silver, cleanse.SALES_KEY, cleanse.SALES_COLUMNS)
@@ -280,15 +308,18 @@ def recon_row_variance(spark: SparkSession, root: str) -> DataFrame:
 
 # -- approximate aggregates ------------------------------------------------------------------
 def approx_unique_customers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per category (HyperLogLog, about 0.8% error)."""
     return sketches.approx_distinct(latest_sales(spark, root), "Category", "CustomerID", "customers")
 
 
 def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per order date (HyperLogLog)."""
     return sketches.approx_distinct(latest_sales(spark, root),
                                     F.col("OrderDate").cast("date").alias("order_date"),
                                     "CustomerID", "customers")
 
 
 def amount_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order amount per category."""
     return sketches.approx_percentiles(latest_sales(spark, root), "Category", "Amount",
                                        {"p50": 0.5, "p90": 0.9, "p99": 0.99})
