@@ -6,6 +6,8 @@ retried append count once, and a check with several rows fails if any row failed
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +50,34 @@ def validation_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def failure_class(check_name: Column) -> Column:
+@dataclass(frozen=True)
+class GatePolicy:
+    """How a failed check blocks promotion, by the text of its name before ':'.
+
+    ``halt`` and ``investigate`` list prefixes; a failure matching neither gets
+    ``otherwise``.  Both verdicts block promotion; the class is for triage.
+    """
+
+    halt: tuple[str, ...] = HALT_PREFIXES
+    investigate: tuple[str, ...] = INVESTIGATE_PREFIXES
+    otherwise: str = "halt"
+
+
+DEFAULT_POLICY = GatePolicy()
+
+
+def failure_class(check_name: Column, policy: GatePolicy = DEFAULT_POLICY) -> Column:
     """``halt`` or ``investigate`` for a failed check, by the policy's prefixes."""
     prefix = F.split(check_name, ":").getItem(0)
-    return F.when(prefix.isin(list(INVESTIGATE_PREFIXES)), "investigate").otherwise("halt")
+    return (F.when(prefix.isin(list(policy.halt)), "halt")
+            .when(prefix.isin(list(policy.investigate)), "investigate")
+            .otherwise(policy.otherwise))
 
 
-def promotion_gate(log: DataFrame) -> DataFrame:
+def promotion_gate(log: DataFrame, policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per run and layer: ``halt`` if a halting check failed, ``investigate`` if any other
     check failed, else ``promote``; with the number of failed checks."""
-    checks = checks_of(log).withColumn("klass", failure_class(F.col("check_name")))
+    checks = checks_of(log).withColumn("klass", failure_class(F.col("check_name"), policy))
     return checks.groupBy("run_id", "layer").agg(
         F.count_if(F.col("failed") & (F.col("klass") == "halt")).alias("__halts"),
         F.count_if(F.col("failed")).cast("bigint").alias("failed_checks"),

@@ -55,21 +55,24 @@ def _log_results(lake: Lakehouse, results: DataFrame, run: RunContext) -> DataFr
                        REFRESH_LOG)
 
 
-def _verdicts(lake: Lakehouse, run: RunContext, layers: list[str]) -> dict[str, str]:
+def _verdicts(lake: Lakehouse, run: RunContext, layers: list[str],
+              policy: governance.GatePolicy) -> dict[str, str]:
     """The gate's verdict for each layer of the run (one short row per layer reaches the
     driver); a layer without logged results does not pass."""
     logged = lake.read("audit", REFRESH_LOG).where(
         (F.col("run_id") == run.run_id) & F.col("layer").isin(layers))
-    found = {r["layer"]: r["verdict"] for r in governance.promotion_gate(logged).collect()}
+    found = {r["layer"]: r["verdict"] for r in governance.promotion_gate(logged, policy).collect()}
     return {layer: found.get(layer, "halt") for layer in layers}
 
 
 def refresh(spark: SparkSession, root: str, enforce: bool = True,
-            lake: Lakehouse | None = None) -> RefreshOutcome:
+            lake: Lakehouse | None = None,
+            policy: governance.GatePolicy = governance.DEFAULT_POLICY) -> RefreshOutcome:
     """Run the flat sales refresh from ``root`` into ``lake``.
 
-    With ``enforce`` a layer whose verdict is not ``promote`` stops the run before it is
-    published; without it every layer is published and the verdicts are only reported.
+    With ``enforce`` a layer whose verdict under ``policy`` is not ``promote`` stops the
+    run before it is published; without it every layer is published and the verdicts are
+    only reported.
     """
     lake = lake or Lakehouse.for_landing(spark, root)
     run = RunContext(run_id=governance_plans.next_run_id(
@@ -78,7 +81,7 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
 
     def gate(results: dict[str, DataFrame]) -> bool:
         _log_results(lake, union_results(list(results.values())), run)
-        verdicts = _verdicts(lake, run, list(results))
+        verdicts = _verdicts(lake, run, list(results), policy)
         outcome.verdicts.update(verdicts)
         log.info("run %d verdicts: %s", run.run_id, verdicts)
         blocked = [layer for layer, verdict in verdicts.items() if verdict != "promote"]

@@ -63,3 +63,13 @@ def test_published_table_is_found_again_by_a_new_catalog(spark):
     lake.retire_table("gold", "recovery_probe")
     assert lake.exists("gold", "recovery_probe")
     assert_same_rows(lake.read("gold", "recovery_probe").collect(), expected)
+
+
+def test_a_policy_that_investigates_null_keys_still_blocks_bronze(spark):
+    from goldleaf.operators.governance import GatePolicy
+
+    root = data_dir("sf0.001")
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
+    lenient = GatePolicy(halt=("unique", "references"), investigate=("not_null", "between"))
+    outcome = pipeline.refresh(spark, root, enforce=True, lake=lake, policy=lenient)
+    assert outcome.verdicts["Bronze"] == "investigate" and outcome.stopped_at == "Bronze"
