@@ -7,7 +7,7 @@ once, so a comparison costs one shuffle with map-side combining however skewed t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from goldleaf.functions.columns import row_digest
 from goldleaf.operators.combine import gather, value
 
 
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def _rows(df: DataFrame) -> DataFrame:
     return value(df, F.count(F.lit(1)).cast("bigint"))
 
@@ -82,7 +86,7 @@ def recon_segments(silver: DataFrame, by_category: DataFrame, daily: DataFrame)
 
 
 def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame,
-               keep=lambda df: df) -> DataFrame:
+               keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Dashboard KPIs and revenue per category, recomputed from silver against gold.
 
     ``passed`` compares the two values after rounding half up to 2 places, two nulls
@@ -237,8 +241,8 @@ def recon_row_diff(source: DataFrame, source_columns: Sequence[str], bronze: Dat
 
 
 def recon_spot_check(bronze: DataFrame, silver: DataFrame, key: str, silver_key: str,
-                     rebuild, fraction: float = 0.1, seed: int = 17,
-                     keep=lambda df: df) -> DataFrame:
+                     rebuild: Callable[[DataFrame], DataFrame], fraction: float = 0.1,
+                     seed: int = 17, keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Reapply the silver rules to a repeatable sample of keys and count, per silver
     column, rows that differ from stored silver (nulls equal; a key on one side only
     differs in every column).
