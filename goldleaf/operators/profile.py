@@ -26,7 +26,10 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 def profile_table(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row per column: the table's rows, the column's nulls, the table's repeated keys.
 
-    All counts come from one aggregate over the table plus one grouping on the key.
+    All counts come from one aggregate over the table (no shuffle) plus one grouping on
+    the key that reads only the key column and shuffles only (key, count) pairs.  With
+    columnar files this is cheaper than a single grouping that would carry every
+    column's null count through the shuffle.
     """
     per_column = df.agg(
         F.array(*[
