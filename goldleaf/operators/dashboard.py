@@ -110,7 +110,7 @@ def kpi_avg_order(by_category: DataFrame) -> DataFrame:
     Every category weighs the same whatever its order count; ``kpi_weighted_avg_order``
     gives the order-weighted figure.
     """
-    return by_category.agg(F.avg("avg_order_value").cast("double").alias("avg_order_value"))
+    return by_category.agg(F.avg(F.col("avg_order_value").cast("double")).alias("avg_order_value"))
 
 
 def kpi_weighted_avg_order(silver: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def category_filtered_kpis(by_category: DataFrame, categories: Sequence[str]) ->
     return selected.agg(
         F.sum("total_revenue").cast("decimal(38,4)").alias("total_revenue"),
         F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.avg("avg_order_value").cast("double").alias("avg_order_value"),
+        F.avg(F.col("avg_order_value").cast("double")).alias("avg_order_value"),
     )
 
 

@@ -97,13 +97,17 @@ def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame
     def kpi_rows(totals: DataFrame) -> DataFrame:
         names = ["total_revenue", "total_orders", "avg_order_value", "total_customers"]
         rows = [F.struct(F.lit(n).alias("kpi_name"), F.lit(None).cast("string").alias("category"),
-                         F.col(n).cast("decimal(38,8)").alias("value")) for n in names]
+                         F.col(n).cast("decimal(38,8)").alias("value"),
+                         F.col("avg_shown" if n == "avg_order_value" else n).cast("double")
+                         .alias("shown"))
+                for n in names]
         return totals.select(F.inline(F.array(*rows)))
 
     def category_rows(df: DataFrame, revenue: str) -> DataFrame:
         return df.select(F.lit("category_revenue").alias("kpi_name"),
                          F.col("Category").alias("category"),
-                         F.col(revenue).cast("decimal(38,8)").alias("value"))
+                         F.col(revenue).cast("decimal(38,8)").alias("value"),
+                         F.col(revenue).cast("double").alias("shown"))
 
     per_category = keep(silver.groupBy("Category").agg(
         F.sum("Amount").alias("revenue"), F.round(F.avg("Amount"), 2).alias("mean")))
@@ -111,29 +115,31 @@ def recon_kpis(silver: DataFrame, by_category: DataFrame, by_customer: DataFrame
         silver.agg(F.sum("Amount").alias("total_revenue"),
                    F.count(F.lit(1)).cast("bigint").alias("total_orders"),
                    F.count_distinct("CustomerID").alias("total_customers")),
-        per_category.agg(F.avg("mean").alias("avg_order_value")),
+        per_category.agg(F.avg("mean").alias("avg_order_value"),
+                         F.avg(F.col("mean").cast("double")).alias("avg_shown")),
     ])
     categories = keep(by_category)
     gold_totals = gather([
         categories.agg(F.sum("total_revenue").alias("total_revenue"),
                        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
-                       F.avg("avg_order_value").alias("avg_order_value")),
+                       F.avg("avg_order_value").alias("avg_order_value"),
+                       F.avg(F.col("avg_order_value").cast("double")).alias("avg_shown")),
         by_customer.agg(F.count("CustomerID").alias("total_customers")),
     ])
     silver_side = kpi_rows(silver_totals).unionByName(category_rows(per_category, "revenue"))
     gold_side = kpi_rows(gold_totals).unionByName(category_rows(categories, "total_revenue"))
     s = silver_side.select(F.col("kpi_name").alias("s_kpi"), F.col("category").alias("s_cat"),
-                           F.col("value").alias("silver_value"))
+                           F.col("value").alias("silver_exact"), F.col("shown").alias("silver_value"))
     g = gold_side.select(F.col("kpi_name").alias("g_kpi"), F.col("category").alias("g_cat"),
-                         F.col("value").alias("gold_value"))
+                         F.col("value").alias("gold_exact"), F.col("shown").alias("gold_value"))
     joined = s.join(g, (F.col("s_kpi") == F.col("g_kpi")) & F.col("s_cat").eqNullSafe(F.col("g_cat")),
                     "full_outer")
     return joined.select(
         F.coalesce("s_kpi", "g_kpi").alias("kpi_name"),
         F.when(F.col("s_kpi").isNotNull(), F.col("s_cat")).otherwise(F.col("g_cat")).alias("category"),
-        F.col("silver_value").cast("double").alias("silver_value"),
-        F.col("gold_value").cast("double").alias("gold_value"),
-        F.round("silver_value", 2).eqNullSafe(F.round("gold_value", 2)).alias("passed"),
+        "silver_value",
+        "gold_value",
+        F.round("silver_exact", 2).eqNullSafe(F.round("gold_exact", 2)).alias("passed"),
     )
 
 
