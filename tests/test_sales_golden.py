@@ -174,3 +174,36 @@ def test_facets_with_a_predicate_and_ordered_reads(silver):
     ordered = [r["Category"] for r in dashboard.ordered_gold(by_category, "sales_by_category").collect()]
     assert ordered == ["Tech", "Home", "Office"]
     assert dashboard.preview(by_category, 2, [F.col("Category").asc()]).count() == 2
+
+
+def test_reconciliations_fail_on_their_defects(raw, silver):
+    by_category = gold.sales_by_category(silver)
+    by_customer = gold.customer_summary(silver)
+    daily = gold.daily_sales_summary(silver)
+    # one gold group removed: order counts and revenue no longer add up
+    short = by_category.where("Category <> 'Tech'")
+    orders = {r["table_name"]: r["passed"]
+              for r in reconcile.recon_gold_orders(silver, {"c": short, "u": by_customer}).collect()}
+    assert orders == {"c": False, "u": True}
+    # one gold total off by 0.01
+    off = by_category.withColumn("total_revenue", F.when(F.col("Category") == "Home",
+                                 F.col("total_revenue") + F.lit(0.01)).otherwise(F.col("total_revenue"))
+                                 .cast("decimal(29,4)"))
+    revenue = {r["table_name"]: (r["variance"], r["passed"])
+               for r in reconcile.recon_revenue(silver, {"c": (off, "total_revenue"),
+                                                          "d": (daily, "total_revenue")}).collect()}
+    assert revenue == {"c": (Decimal("0.01"), False), "d": (Decimal("0.00"), True)}
+    kpis = {(r["kpi_name"], r["category"]): r["passed"]
+            for r in reconcile.recon_kpis(silver, off, by_customer).collect()}
+    assert kpis[("category_revenue", "Home")] is False and kpis[("total_revenue", None)] is False
+    assert kpis[("total_orders", None)] is True
+    # a silver row lost without a logged removal
+    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS)
+    lost = silver.where("OrderID <> 2")
+    assert reconcile.recon_row_variance(raw, lost, removed).first()["passed"] is False
+
+
+def test_source_counts_fail_when_a_column_or_row_is_lost(raw):
+    assert reconcile.recon_source_counts(raw, raw).first()["passed"] is True
+    assert reconcile.recon_source_counts(raw, raw.drop("Product")).first()["passed"] is False
+    assert reconcile.recon_source_counts(raw, raw.limit(9)).first()["passed"] is False
