@@ -8,7 +8,6 @@ return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goldleaf.operators import cleanse, exceptions, gold, profile, sketches, suites
 from goldleaf.operators.checks import Check, run_suite, union_results
