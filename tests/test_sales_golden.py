@@ -207,3 +207,23 @@ def test_source_counts_fail_when_a_column_or_row_is_lost(raw):
     assert reconcile.recon_source_counts(raw, raw).first()["passed"] is True
     assert reconcile.recon_source_counts(raw, raw.drop("Product")).first()["passed"] is False
     assert reconcile.recon_source_counts(raw, raw.limit(9)).first()["passed"] is False
+
+
+def test_bronze_checksum_equals_silver_plus_removals(spark, raw, silver):
+    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS).drop("reason")
+    cols = cleanse.SALES_COLUMNS
+    whole = reconcile.recon_checksum(raw, cols, silver.unionByName(removed), cols).first()
+    assert whole["passed"] is True
+    partial = reconcile.recon_checksum(raw, cols, silver, cols).first()
+    assert partial["passed"] is False
+
+
+def test_conservation_on_the_landed_extract(spark):
+    from goldleaf.sources.landing import read_extract
+    from tests.conftest import data_dir
+
+    raw = read_extract(spark, data_dir("odd"), "raw_sales").select(*cleanse.SALES_COLUMNS)
+    silver = cleanse.latest_sales(raw)
+    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS).drop("reason")
+    cols = cleanse.SALES_COLUMNS
+    assert reconcile.recon_checksum(raw, cols, silver.unionByName(removed), cols).first()["passed"]
