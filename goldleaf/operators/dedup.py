@@ -61,25 +61,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def removed_rows(
     raw: DataFrame,
-    kept: DataFrame,
     keys: Sequence[str],
     compare: Sequence[str],
+    order: Sequence[Column],
     reason_column: str = "reason",
 ) -> DataFrame:
-    """Every ``raw`` row that ``kept`` does not carry, with why it was dropped.
+    """Every ``raw`` row that the latest-row-per-key dedup (``order``) does not keep, with
+    why it was dropped.
 
     ``null_key``: the key is null.  ``exact_duplicate``: equal on ``compare`` (nulls
-    equal) to the kept row of its key; one copy of the kept row stays in ``kept``, so a
-    kept row seen ``n`` times yields ``n - 1`` duplicates.  ``superseded``: any other row
-    of the key.  Removed plus kept rows equal the raw row count.
+    equal) to the kept row of its key; one copy of the kept row is kept, so a kept row
+    seen ``n`` times yields ``n - 1`` duplicates.  ``superseded``: any other row of the
+    key.  Removed plus kept rows equal the raw row count.
 
     Each raw row carries the position it was read at (``monotonically_increasing_id``
-    right at the scan: ``raw`` should be a scan of stored data, so that a retried task
-    or a second branch reading it numbers the rows the same way).  The copy that
-    stands for the kept row is the first position among a key's equal rows, found by a
-    map-side-combined ``min``; all other copies are reported where they were read.  No
-    step ever materialises one key's rows in a single task, and every join has one row
-    per key on its right side (adaptive execution splits a hot key's left side).
+    right at the scan: ``raw`` should be a scan of stored data, so that every branch
+    reading it numbers the rows the same way).  The position is the dedup's last
+    tie-breaker, so among exact copies the first one read is kept, and every other row of
+    the key is reported where it was read: one window (limited per key before its
+    shuffle) and one join with one row per key on its right side.
     """
     compare = list(compare)
     null_key = F.lit(False)
@@ -88,21 +88,17 @@ def removed_rows(
     numbered = raw.select(*compare).withColumn("__pos", F.monotonically_increasing_id())
     nulls = numbered.where(null_key).select(*compare, F.lit("null_key").alias(reason_column))
 
-    winners = kept.select(*[F.col(c).alias(f"__kept_{c}") for c in compare])
+    kept = latest_per_key(numbered, keys, list(order) + [F.col("__pos").asc()])
+    winners = kept.select(*[F.col(c).alias(f"__kept_{c}") for c in compare],
+                          F.col("__pos").alias("__kept_pos"))
     on = [F.col(k) == F.col(f"__kept_{k}") for k in keys]
     same = all_equal_null_safe([F.col(c) for c in compare], [F.col(f"__kept_{c}") for c in compare])
-    paired = (
+    removed = (
         numbered.where(~null_key)
         .join(winners, on, "inner")
-        .select(*compare, "__pos", same.alias("__same"))
+        .where(F.col("__pos") != F.col("__kept_pos"))
     )
-    first_copy = (
-        paired.where("__same").groupBy(*keys).agg(F.min("__pos").alias("__first"))
-    )
-    flagged = paired.join(first_copy, list(keys), "left")
-    removed = flagged.where(~F.col("__same") | (F.col("__pos") != F.col("__first")))
     return nulls.unionByName(removed.select(
         *compare,
-        F.when(F.col("__same"), F.lit("exact_duplicate")).otherwise(F.lit("superseded"))
-        .alias(reason_column),
+        F.when(same, F.lit("exact_duplicate")).otherwise(F.lit("superseded")).alias(reason_column),
     ))

@@ -190,8 +190,7 @@ def removed_sales(spark: SparkSession, root: str) -> DataFrame:
     """Every raw sales row silver dropped, with ``null_key``, ``exact_duplicate`` or
     ``superseded``."""
     raw = read_extract(spark, root, SALES_EXTRACT).select(*cleanse.SALES_COLUMNS)
-    return dedup.removed_rows(raw, cleanse.latest_sales(raw), cleanse.SALES_KEY,
-                              cleanse.SALES_COLUMNS)
+    return dedup.removed_rows(raw, cleanse.SALES_KEY, cleanse.SALES_COLUMNS, cleanse.sales_order())
 
 
 def log_removed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -301,9 +300,8 @@ def recon_kpis(spark: SparkSession, root: str) -> DataFrame:
 def recon_row_variance(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows explained as silver rows plus removals by reason."""
     raw = read_extract(spark, root, SALES_EXTRACT).select(*cleanse.SALES_COLUMNS)
-    silver = shared_silver(spark, root)
-    removed = dedup.removed_rows(raw, silver, cleanse.SALES_KEY, cleanse.SALES_COLUMNS)
-    return reconcile.recon_row_variance(raw, silver, removed)
+    removed = dedup.removed_rows(raw, cleanse.SALES_KEY, cleanse.SALES_COLUMNS, cleanse.sales_order())
+    return reconcile.recon_row_variance(raw, latest_sales(spark, root), removed)
 
 
 # -- approximate aggregates ------------------------------------------------------------------

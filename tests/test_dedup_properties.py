@@ -54,7 +54,7 @@ def test_dedup_matches_brute_force_and_removals_add_up(spark, rows):
     silver = cleanse.latest_sales(raw)
     kept = Counter(tuple(r) for r in silver.collect())
     assert kept == brute_force(rows)
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS)
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order())
     removed_rows = Counter(tuple(r)[:6] for r in removed.collect())
     assert removed_rows + kept == Counter(rows)
     again = Counter(tuple(r) for r in cleanse.latest_sales(raw.repartition(3)).collect())

@@ -48,7 +48,7 @@ def test_silver_is_idempotent_and_independent_of_partitioning(raw, silver):
 
 
 def test_removed_rows_have_reasons_and_add_up(raw, silver):
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS)
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order())
     got = rows(removed, "OrderID", "Product", "reason")
     assert got == sorted([(1, "Laptop", "superseded"), (3, "Desk", "superseded"),
                           (None, "Lamp", "null_key"), (2, "Mouse", "superseded"),
@@ -152,7 +152,7 @@ def test_reconciliation_on_the_hand_case(raw, silver):
     by_category = gold.sales_by_category(silver)
     daily = gold.daily_sales_summary(silver)
     by_customer = gold.customer_summary(silver)
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS)
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order())
     variance = reconcile.recon_row_variance(raw, silver, removed).first()
     assert (variance["bronze_rows"], variance["silver_rows"], variance["null_key_rows"],
             variance["exact_duplicate_rows"], variance["superseded_rows"], variance["passed"]) \
@@ -198,7 +198,7 @@ def test_reconciliations_fail_on_their_defects(raw, silver):
     assert kpis[("category_revenue", "Home")] is False and kpis[("total_revenue", None)] is False
     assert kpis[("total_orders", None)] is True
     # a silver row lost without a logged removal
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS)
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order())
     lost = silver.where("OrderID <> 2")
     assert reconcile.recon_row_variance(raw, lost, removed).first()["passed"] is False
 
@@ -210,7 +210,7 @@ def test_source_counts_fail_when_a_column_or_row_is_lost(raw):
 
 
 def test_bronze_checksum_equals_silver_plus_removals(spark, raw, silver):
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS).drop("reason")
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order()).drop("reason")
     cols = cleanse.SALES_COLUMNS
     whole = reconcile.recon_checksum(raw, cols, silver.unionByName(removed), cols).first()
     assert whole["passed"] is True
@@ -224,6 +224,6 @@ def test_conservation_on_the_landed_extract(spark):
 
     raw = read_extract(spark, data_dir("odd"), "raw_sales").select(*cleanse.SALES_COLUMNS)
     silver = cleanse.latest_sales(raw)
-    removed = dedup.removed_rows(raw, silver, ["OrderID"], cleanse.SALES_COLUMNS).drop("reason")
+    removed = dedup.removed_rows(raw, ["OrderID"], cleanse.SALES_COLUMNS, cleanse.sales_order()).drop("reason")
     cols = cleanse.SALES_COLUMNS
     assert reconcile.recon_checksum(raw, cols, silver.unionByName(removed), cols).first()["passed"]
