@@ -65,7 +65,10 @@ def without_repeats(docs: DataFrame, text: str, units: Units, group_limit: int)
     """Each distinct text's keys and what is left of it, as ``units.cut`` returns it."""
     texts = distinct_texts(docs, text)
     runs = stored(texts.select(*KEY, F.inline(units.runs("text"))), "text-runs")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings")).where("strings > 1")
+    # Stored, so that the join below has a plain shuffle on both sides, which Spark can split
+    # where one minimiser holds many rows.
+    counts = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings")).where("strings > 1")
+    shared = stored(counts, "text-anchors")
     parts = F.ceil(F.col("strings") / group_limit)
     wanted = (
         runs.join(shared, "anchor")
