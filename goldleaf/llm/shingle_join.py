@@ -32,6 +32,8 @@ from .storage import stored
 SHINGLE = 5
 #: A shingle is frequent if it is in this many texts, counting only batches where it is in 3.
 FREQUENT = 12
+#: Cells of the outline of a set.
+CELLS = 256
 #: Frequent shingles known to each task; the most frequent ones take precedence.
 MOST_FREQUENT = 250_000
 
@@ -88,18 +90,57 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs a, b whose sets overlap by 80 % or more."""
-    first = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(first, "a")
-        .join(second, "b")
-        .select("a", "b", (F.size("x") + F.size("y")).alias("both"), common.alias("common"))
-        .where("100 * common >= 80 * (both - common)")
-        .select("a", "b")
+def outline(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of ``CELLS`` cells by hash.  The smaller counts of two
+    outlines sum to at least the common tokens, so they rule out most pairs cheaply."""
+    cells = np.bincount((tokens >> np.uint64(20)) % np.uint64(CELLS), minlength=CELLS)
+    return np.minimum(cells, 2**16 - 1).astype(np.uint16).tobytes()
+
+
+@arrow_udf("int")
+def _most_common(x: pa.Array, y: pa.Array) -> pa.Array:
+    """The most tokens that two sets can share by their outlines."""
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(len(c), CELLS) for c in (x, y))
+    full = (np.minimum(x, y) == 2**16 - 1).any(axis=1)
+    common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    return pa.array(np.where(full, 2**31 - 1, common).astype(np.int32))
+
+
+@arrow_udf("array<bigint>")
+def _shingles(texts: pa.Array) -> pa.Array:
+    found = [np.zeros(0, np.uint64), *shingle_sets(texts)]
+    offsets = np.cumsum([len(x) for x in found]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
+
+
+def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the named columns of both ends, as x_ and y_."""
+    first = nodes.select(F.col("node").alias("a"), *[F.col(c).alias(f"x_{c}") for c in columns])
+    second = nodes.select(F.col("node").alias("b"), *[F.col(c).alias(f"y_{c}") for c in columns])
+    return pairs.join(first, "a").join(second, "b")
+
+
+def _similar(pairs: DataFrame, outlines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs a, b of texts whose sets overlap by 80 % or more.  Only texts of pairs that
+    their outlines don't rule out are read."""
+    enough = "100L * common >= 80L * (x_size + y_size - common)"
+    likely = stored(
+        _with_both(pairs, outlines, "size", "cells")
+        .withColumn("common", _most_common("x_cells", "y_cells"))
+        .where(enough)
+        .select("a", "b"),
+        "shingle-pairs",
     )
+    if likely.isEmpty():
+        return likely
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    once = texts.select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
+    sets = once.join(wanted, "node", "left_semi").select("node", _shingles("text").alias("tokens"))
+    sets = stored(sets.withColumn("size", F.size("tokens")), "shingle-sets")
+    compared = _with_both(likely, sets, "tokens", "size")
+    common = F.size(F.array_intersect("x_tokens", "y_tokens"))
+    compared = compared.select("a", "b", "x_size", "y_size", common.alias("common"))
+    return stored(compared.where(enough).select("a", "b"), "shingle-links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,45 +158,44 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     known = often.orderBy(F.desc("texts"), "token").limit(MOST_FREQUENT).select("token").toArrow()
     frequent = np.sort(known["token"].to_numpy().view(np.uint64))
 
-    @arrow_udf("struct<size:int,signatures:array<bigint>>")
+    @arrow_udf("struct<size:int,cells:binary,signatures:array<bigint>>")
     def indexed(column: pa.Array) -> pa.Array:
-        sizes, found = [], [np.zeros(0, np.uint64)]
+        sizes, cells, found = [], [], [np.zeros(0, np.uint64)]
         for tokens in shingle_sets(column):
             sizes.append(len(tokens))
+            cells.append(outline(tokens))
             found.append(signatures(tokens, frequent))
         offsets = np.cumsum([len(x) for x in found]).astype(np.int32)
         values = pa.array(np.concatenate(found).view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), values)],
-            names=["size", "signatures"],
+            [
+                pa.array(sizes, pa.int32()),
+                pa.array(cells, pa.binary()),
+                pa.ListArray.from_arrays(pa.array(offsets), values),
+            ],
+            names=["size", "cells", "signatures"],
         )
 
-    @arrow_udf("array<bigint>")
-    def shingles(column: pa.Array) -> pa.Array:
-        found = [np.zeros(0, np.uint64), *shingle_sets(column)]
-        offsets = np.cumsum([len(x) for x in found]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
-
     # Equal texts are one node from here on.
-    rows = stored(texts.select("key", "node", indexed("text").alias("set")), "shingle-rows")
-    nodes = rows.groupBy("node").agg(F.first("set").alias("set"))
+    rows = stored(
+        texts.select("key", "node", indexed("text").alias("set")).select("key", "node", "set.*"), "shingle-rows"
+    )
+    nodes = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("signatures").alias("signatures"))
+    outlines = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("cells").alias("cells"))
     entry = Window.partitionBy("signature")
     members = stored(
-        nodes.select("node", F.col("set.size").alias("size"), F.explode("set.signatures").alias("signature"))
+        nodes.select("node", "size", F.explode("signatures").alias("signature"))
         .withColumn("hub", F.min(F.struct("node", "size")).over(entry))
         .withColumn("others", F.count(F.lit(1)).over(entry))
         .where("others > 1")
         .drop("others"),
         "shingle-index",
     )
-    wanted = members.select("node").distinct()
-    once = texts.select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
-    sets = stored(once.join(wanted, "node", "left_semi").select("node", shingles("text").alias("tokens")), "shingle-sets")
 
     near = "5 * least(size, other) >= 4 * greatest(size, other)"
     hubs = members.select(F.col("hub.node").alias("a"), F.col("node").alias("b"), "size", F.col("hub.size").alias("other"))
     tried = stored(hubs.where("a <> b").where(near).select("a", "b").distinct(), "shingle-pairs")
-    links = stored(_similar(tried, sets), "shingle-links")
+    links = _similar(tried, outlines, texts)
 
     placed = members.join(components(links), "node", "left").select(
         "signature", "node", "size", F.coalesce("component", "node").alias("component")
@@ -172,9 +212,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    found = components(links.unionByName(_similar(rest, sets)))
+    found = components(links.unionByName(_similar(rest, outlines, texts)))
 
-    classes = rows.select("key", "node", F.col("set.size").alias("size")).join(found, "node", "left")
+    classes = rows.select("key", "node", "size").join(found, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
     least = classes.where("size > 0").groupBy("component").agg(F.min("key").alias("least"))
     return classes.join(least, "component", "left").select(
