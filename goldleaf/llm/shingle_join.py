@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from . import hashing
 from .graph import components
@@ -97,7 +98,7 @@ def outline(tokens: np.ndarray) -> bytes:
     return np.minimum(cells, 2**16 - 1).astype(np.uint16).tobytes()
 
 
-@arrow_udf("int")
+@arrow_udf(IntegerType())
 def _most_common(x: pa.Array, y: pa.Array) -> pa.Array:
     """The most tokens that two sets can share by their outlines."""
     x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(len(c), CELLS) for c in (x, y))
@@ -106,7 +107,7 @@ def _most_common(x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(np.where(full, 2**31 - 1, common).astype(np.int32))
 
 
-@arrow_udf("array<bigint>")
+@arrow_udf(ArrayType(LongType()))
 def _shingles(texts: pa.Array) -> pa.Array:
     found = [np.zeros(0, np.uint64), *shingle_sets(texts)]
     offsets = np.cumsum([len(x) for x in found]).astype(np.int32)
