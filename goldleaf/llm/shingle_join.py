@@ -7,10 +7,10 @@ tokens, its prefix is extended into the frequent ones, far enough that similar s
 two tokens of one subclass, and those are indexed as pairs: frequent tokens alone would bring
 together everything that quotes the same passage.
 
-Within each index entry, every set is first compared with the smallest one.  Sets that are
-linked through it need no more comparisons with each other, so large groups of near copies
-cost one comparison per set.  All pairs that are still in different components are then
-compared, so no link is lost.  Every comparison is exact.
+In each index entry every set is first compared with one other, the entry's hub.  Sets that
+are linked through it need no more comparisons with each other, so large groups of near copies
+cost one comparison per set and round.  All pairs that are then still in different components
+are compared, so no link is lost.  Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -31,12 +31,14 @@ from .storage import stored
 
 #: Words of a shingle.
 SHINGLE = 5
-#: A shingle is frequent if it is in this many texts, counting only batches where it is in 3.
-FREQUENT = 12
+#: A shingle is frequent if it is in this many texts, counting only batches where it is in 2.
+FREQUENT = 4
 #: Cells of the outline of a set.
 CELLS = 256
 #: Frequent shingles known to each task; the most frequent ones take precedence.
-MOST_FREQUENT = 250_000
+MOST_FREQUENT = 1_000_000
+#: Rounds in which each set is compared with one other before all remaining pairs are.
+HUB_ROUNDS = 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,7 +60,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens, counts = np.unique(np.concatenate([*shingle_sets(batch["text"]), np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= 3
+        often = counts >= 2
         yield pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "texts": counts[often]})
 
 
@@ -144,6 +146,13 @@ def _similar(pairs: DataFrame, outlines: DataFrame, texts: DataFrame) -> DataFra
     return stored(compared.where(enough).select("a", "b"), "shingle-links")
 
 
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Index entries with each set's component so far."""
+    return members.join(components(links), "node", "left").select(
+        "signature", "node", "size", F.coalesce("component", "node").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's ``key`` with n_shingles and component_id, the smallest key reachable by links.
 
@@ -186,34 +195,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     entry = Window.partitionBy("signature")
     members = stored(
         nodes.select("node", "size", F.explode("signatures").alias("signature"))
-        .withColumn("hub", F.min(F.struct("node", "size")).over(entry))
         .withColumn("others", F.count(F.lit(1)).over(entry))
         .where("others > 1")
         .drop("others"),
         "shingle-index",
     )
-
     near = "5 * least(size, other) >= 4 * greatest(size, other)"
-    hubs = members.select(F.col("hub.node").alias("a"), F.col("node").alias("b"), "size", F.col("hub.size").alias("other"))
-    tried = stored(hubs.where("a <> b").where(near).select("a", "b").distinct(), "shingle-pairs")
-    links = _similar(tried, outlines, texts)
-
-    placed = members.join(components(links), "node", "left").select(
-        "signature", "node", "size", F.coalesce("component", "node").alias("component")
-    )
+    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    for number in range(HUB_ROUNDS):
+        placed = _placed(members, links)
+        first = F.struct("component", F.xxhash64("node", F.lit(number)).alias("order"), "node", "size")
+        hubs = placed.withColumn("hub", F.min(first).over(entry)).withColumn("other", F.col("hub.size"))
+        pairs = hubs.where("component <> hub.component").where(near).groupBy("node").agg(F.min("hub").alias("hub"))
+        links = links.unionByName(
+            _similar(pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")), outlines, texts)
+        )
+    placed = _placed(members, links)
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     apart = placed.join(mixed.where("x <> y").select("signature"), "signature")
-    other = apart.select("signature", *[F.col(c).alias(n) for c, n in (("node", "b"), ("size", "other"), ("component", "c"))])
-    rest = (
-        apart.withColumnRenamed("node", "a")
-        .join(other, "signature")
-        .where("a < b and component <> c")
-        .where(near)
-        .select("a", "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    other = apart.select(
+        "signature", F.col("node").alias("b"), F.col("size").alias("other"), F.col("component").alias("c")
     )
-    found = components(links.unionByName(_similar(rest, outlines, texts)))
+    rest = apart.withColumnRenamed("node", "a").join(other, "signature").where("a < b and component <> c")
+    rest = _similar(rest.where(near).select("a", "b").distinct(), outlines, texts)
+    found = components(links.unionByName(rest))
 
     classes = rows.select("key", "node", "size").join(found, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
