@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from goldleaf.operators.dedup import latest_per_key, newest_first, smallest_first
 from goldleaf.operators.mapping import EntityMapping, apply_mapping, target_name
@@ -84,18 +83,11 @@ def silver_entity(raw: DataFrame, mapping: EntityMapping, load_timestamp: Column
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, mapping: EntityMapping) -> DataFrame:
-    """Upsert silver-shaped ``incoming`` rows into ``current`` (both with target names):
-    new keys are inserted and a key is updated only when the incoming row wins.
+    """Upsert source rows into ``current``, which holds one source row per key.
 
-    Winning (latest recency, then the other columns ascending, nulls last) is a total
-    order, so merging is associative and commutative: any split of the input into
-    batches, merged in any order, gives the same table.
+    New keys are inserted and a key is updated only when the incoming row wins.  Rows are
+    compared by their source values, as silver does, before any value is normalised.  That
+    order is total, so any split of the input into batches, merged in any order, gives the
+    same table.
     """
-    targets = [c.target for c in mapping.columns if c.transform != "constant"]
-    key = mapping.column_target(mapping.key)
-    recency = mapping.column_target(mapping.recency) if mapping.recency else None
-    others = [t for t in targets if t not in (key, recency)]
-    order = newest_first(recency, others) if recency else smallest_first(others)
-    columns = current.columns
-    union = current.unionByName(incoming.select(*columns))
-    return latest_per_key(union, [key], order).select(*columns)
+    return latest_entity(current.unionByName(incoming.select(*current.columns)), mapping)

@@ -170,20 +170,3 @@ def enforce_schema(df: DataFrame, columns: Sequence[tuple[str, str, T.DataType,
     quarantined = df.where(any_problem).select(
         F.col(id_column).alias(id_name), F.concat_ws(",", *problems).alias("missing_columns"))
     return accepted, quarantined
-
-
-def enforce_mandatory(df: DataFrame, mandatory: Sequence[tuple[str, str]], id_column: str,
-                      id_name: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into accepted and quarantined; quarantined rows lack a mandatory value.
-
-    ``mandatory`` pairs a source column with its target name; ``missing_columns`` lists
-    the target names of the null mandatory columns in that order, joined by ','.
-    """
-    missing = F.concat_ws(",", *[F.when(F.col(src).isNull(), F.lit(tgt)) for src, tgt in mandatory])
-    any_null = F.lit(False)
-    for src, _ in mandatory:
-        any_null = any_null | F.col(src).isNull()
-    accepted = df.where(~any_null)
-    quarantined = df.where(any_null).select(F.col(id_column).alias(id_name),
-                                            missing.alias("missing_columns"))
-    return accepted, quarantined

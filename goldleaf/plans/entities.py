@@ -115,16 +115,17 @@ def customer_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the customer extract into ``silver.customer_merged`` in place.
 
     New customers are inserted and a customer is updated only when its incoming row is
-    newer.  The table is bucketed by customer id, so a merge rewrites only the buckets
+    newer.  The stored rows keep their source values, by which versions are compared, and
+    are shaped as silver customers when read.  The table is bucketed by customer id, so a merge rewrites only the buckets
     its customers fall in.  Merging is idempotent: a rerun leaves the table unchanged,
     and any split of the extract into batches, in any order, gives the same table.
     """
     lake = Lakehouse.for_landing(spark, root)
     run = RunContext()
-    incoming = silver(spark, root, CUSTOMER, run).drop("load_timestamp")
-    return lake.upsert(incoming, "silver", "customer_merged", "customer_id",
-                       lambda current, new: cleanse.merge_latest(current, new, CUSTOMER),
-                       run=run)
+    incoming = cleanse.latest_entity(raw(spark, root, CUSTOMER), CUSTOMER)
+    merged = lake.upsert(incoming, "silver", "customer_merged", CUSTOMER.key,
+                         lambda current, new: cleanse.merge_latest(current, new, CUSTOMER), run=run)
+    return cleanse.silver_entity(merged, CUSTOMER, run.timestamp()).drop("load_timestamp")
 
 
 # -- gold and analytics -----------------------------------------------------------------------

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators import governance
-from goldleaf.plans.sales import sales_validation_results
+from goldleaf.plans.sales import SALES_EXTRACT, sales_validation_results
 from goldleaf.runtime import RunContext
 from goldleaf.sources.lakehouse import Lakehouse
 from goldleaf.sources.landing import read_extract
@@ -39,28 +41,34 @@ def seeded_log(lake: Lakehouse, root: str, name: str) -> DataFrame:
     return lake.read("audit", name)
 
 
-def validation_log(spark: SparkSession, root: str) -> tuple[Lakehouse, DataFrame]:
-    """The lakehouse's validation log (``audit.validation_log``)."""
-    lake = Lakehouse.for_landing(spark, root)
-    return lake, seeded_log(lake, root, "validation_log")
-
-
 def next_run_id(log: DataFrame) -> int:
     """A run id absent from the log: one above the largest logged id."""
     top = log.agg(F.max("run_id")).collect()[0][0]
     return (top or 0) + 1
 
 
+def content_run_id(sales: DataFrame) -> int:
+    """A run id told by the rows of its input, whatever their order: a positive number far
+    above counted run ids, the same for the same input."""
+    row = F.xxhash64(*sales.columns).cast("decimal(38,0)")
+    total = sales.agg(F.coalesce(F.sum(row), F.lit(0)), F.count(F.lit(1))).first()
+    digest = hashlib.sha256(f"{total[0]}/{total[1]}".encode()).digest()
+    return (1 << 61) + (int.from_bytes(digest[:8], "big") >> 3)
+
+
 def audit_log_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append this run's 26 sales check results to the validation log and return the log.
+    """Append this run's 26 sales check results to the validation log and return the log:
+    the landed history as it now stands and every run appended here.
 
-    The run follows the landed history: its id is one above the largest id in the landed
-    log.  Rows of a run id already in the log are never appended again, so rerunning the
-    same run adds nothing.
+    The content of the sales extract identifies the run, so validating the same extract
+    again adds nothing, and another extract adds its own rows under another run id.
     """
-    lake, log = validation_log(spark, root)
-    run = RunContext(run_id=next_run_id(read_extract(spark, root, CHECK_LOG)))
-    rows = governance.log_rows(sales_validation_results(spark, root, run), run.run_id,
-                               run.timestamp_ntz())
-    lake.append(governance.rows_to_append(log, rows), "audit", "validation_log")
-    return lake.read("audit", "validation_log")
+    lake = Lakehouse.for_landing(spark, root)
+    run = RunContext(run_id=content_run_id(read_extract(spark, root, SALES_EXTRACT)))
+    known = lake.appended_exists("audit", "sales_runs")
+    if not known or lake.read("audit", "sales_runs").where(F.col("run_id") == run.run_id).isEmpty():
+        rows = governance.log_rows(sales_validation_results(spark, root, run), run.run_id,
+                                   run.timestamp_ntz())
+        lake.append(rows, "audit", "sales_runs")
+    landed = read_extract(spark, root, CHECK_LOG)
+    return landed.unionByName(lake.read("audit", "sales_runs").select(*landed.columns))

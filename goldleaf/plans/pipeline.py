@@ -2,9 +2,11 @@
 published, with every result logged and a promotion gate between layers.
 
 Each layer is written as a staged version, validated from storage, logged, and
-published only when the gate lets it through.  A stop or a failed write therefore never
-touches the published tables: the next run starts again from the landing folder, writes
-fresh versions and, once its checks pass, publishes them, ending exactly as a clean run.
+published only when the gate lets it through.  A stop or a failed write before that leaves
+the published tables alone; one while gold is being published can leave its tables at
+different versions until the next run.  In either case the next run starts again from the
+landing folder, writes fresh versions and, once its checks pass, publishes them, ending
+exactly as a clean run.
 
 Only the gate verdicts (one short row per layer) come back to the driver; every check
 runs as a distributed aggregate.  Results go to ``audit.refresh_log``, which starts from
@@ -144,7 +146,8 @@ def published_row_counts(lake: Lakehouse) -> DataFrame:
     """Row counts of the published flat sales tables of every layer."""
     tables = [("Bronze", "bronze", SALES_TABLE), ("Silver", "silver", SALES_TABLE)] + [
         ("Gold", "gold", name) for name in GOLD_TABLES]
-    return union_results([
+    none = lake.spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    return union_results([none] + [
         lake.read(layer_dir, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(label).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for label, layer_dir, name in tables if lake.exists(layer_dir, name)
@@ -152,14 +155,15 @@ def published_row_counts(lake: Lakehouse) -> DataFrame:
 
 
 def refresh_rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
-    """Rerun the full refresh, reporting rather than enforcing the gate, and return the
-    published tables' row counts.
+    """Rerun the full refresh through the same gate as a first run, and return the
+    published tables' row counts, none if the gate let nothing through.
 
     Earlier stops or failed writes left only unpublished versions behind, so the rerun
-    needs no repair step: it writes fresh versions of every layer and publishes them.
+    needs no repair step: it writes fresh versions of every layer and publishes those
+    that pass.
     """
     lake = Lakehouse.for_landing(spark, root)
-    refresh(spark, root, enforce=False, lake=lake)
+    refresh(spark, root, enforce=True, lake=lake)
     return published_row_counts(lake)
 
 

@@ -10,12 +10,14 @@ is left to the storage retention policy.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from goldleaf.runtime import RunContext, shared_folder
 
@@ -26,7 +28,7 @@ BUCKET = "__bucket"
 LAYER_COMMENTS = {
     "bronze": "Bronze layer - raw extracts, loaded unchanged",
     "silver": "Silver layer - cleansed, conformed, one row per business key",
-    "gold": "Gold layer - business-level aggregations and KPIs",
+    "gold": "Gold layer - summaries that dashboards read",
     "audit": "Audit layer - validation log, removals and quarantine",
 }
 
@@ -221,9 +223,14 @@ class Lakehouse:
         buckets are written as a new version and each touched bucket's catalog partition
         is then pointed at it, so the cost of a batch follows the batch, not the table.
         A failure before the repointing leaves the table as it was; a failure between
-        buckets leaves each bucket either old or new, and replaying the batch (merges are
-        idempotent) completes it.  Returns the whole table without the bucket column.
+        buckets leaves each bucket either old or new, never missing, and replaying the
+        batch (merges are idempotent) completes it.  The bucket count is fixed when the
+        table is made; another one is refused, since keys would move.  Returns the whole
+        table without the bucket column.
         """
+        stored = self._layout(layer, name)
+        if stored and stored["buckets"] != buckets:
+            raise ValueError(f"{layer}.{name} has {stored['buckets']} buckets, not {buckets}")
         run = run or RunContext()
         self.ensure_layer(layer)
         bucket = bucket_of(F.col(key), buckets)
@@ -237,8 +244,14 @@ class Lakehouse:
                    if exists else incoming.limit(0))
         merged = merge(current, incoming).withColumn(BUCKET, bucket)
         version = f"{self.table_dir(layer, name)}/v-{run.tag}"
-        merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        # Rebalancing splits a large bucket over several tasks and files.
+        merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        for b in touched:  # a bucket that lost its last row still needs a folder
+            _make_folder(self.spark, f"{version}/{BUCKET}={b}")
         ident = self.qualified(layer, name)
+        if not stored:
+            layout = {"buckets": buckets, "schema": merged.drop(BUCKET).schema.jsonValue()}
+            _write_text(self.spark, self._layout_path(layer, name), json.dumps(layout))
         if not exists:
             self._create_bucketed(ident, merged.drop(BUCKET).schema, version)
         self._point_buckets(ident, {b: f"{version}/{BUCKET}={b}" for b in touched})
@@ -254,13 +267,25 @@ class Lakehouse:
                        f"PARTITIONED BY ({BUCKET}) LOCATION '{root}'")
 
     def _point_buckets(self, ident: str, locations: dict[int, str]) -> None:
-        """Point each bucket's catalog partition at its new folder: two catalog calls per
-        batch whatever the number of buckets.  The table is external, so dropping a
-        partition entry leaves its files in place."""
-        drops = ", ".join(f"PARTITION ({BUCKET}={b})" for b in locations)
-        self.spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS {drops}")
-        adds = " ".join(f"PARTITION ({BUCKET}={b}) LOCATION '{p}'" for b, p in locations.items())
-        self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {adds}")
+        """Point each bucket's catalog partition at its new folder.  Existing entries are
+        moved in place, so a reader or a stopped run never meets a missing bucket."""
+        known = {int(r[0].rpartition("=")[2]) for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
+        for b in sorted(known & locations.keys()):
+            self.spark.sql(f"ALTER TABLE {ident} PARTITION ({BUCKET}={b}) SET LOCATION '{locations[b]}'")
+        adds = " ".join(f"PARTITION ({BUCKET}={b}) LOCATION '{p}'"
+                        for b, p in locations.items() if b not in known)
+        if adds:
+            self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {adds}")
+
+    def _layout_path(self, layer: str, name: str) -> str:
+        return f"{self.table_dir(layer, name)}/_layout/layout.json"
+
+    def _layout(self, layer: str, name: str) -> dict | None:
+        """The bucket count and schema that a bucketed table was made with."""
+        path = self._layout_path(layer, name)
+        if not path_exists(self.spark, path):
+            return None
+        return json.loads("".join(r.value for r in self.spark.read.text(path).collect()))
 
     def read_buckets(self, layer: str, name: str, touched: list[int], empty: DataFrame) -> DataFrame:
         """Rows of the given buckets only (partition pruning), or ``empty`` when the
@@ -289,8 +314,8 @@ class Lakehouse:
         latest = {r["bucket"]: r["version"] for r in markers}
         if not latest:
             return False
-        some_bucket, some_version = next(iter(latest.items()))
-        schema = self.spark.read.parquet(f"{table_dir}/{some_version}/{BUCKET}={some_bucket}").schema
+        some_version = next(iter(latest.values()))
+        schema = StructType.fromJson(self._layout(layer, name)["schema"])
         ident = self.qualified(layer, name)
         self.ensure_layer(layer)
         self._create_bucketed(ident, schema, f"{table_dir}/{some_version}")
@@ -358,6 +383,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.createNewFile(hadoop_path)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    hadoop_path, fs = _filesystem(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop_path, fs = _filesystem(spark, path)
     stream = fs.create(hadoop_path, False)

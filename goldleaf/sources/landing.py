@@ -43,11 +43,19 @@ def read_extract(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(extract_path(root, table))
 
 
+def _rounded(source: Column, cast: Column, target: T.DataType) -> Column:
+    """Whether a cast to a number with fewer decimal places changed the value."""
+    if not isinstance(target, (T.DecimalType, T.IntegralType)):
+        return F.lit(False)
+    return F.coalesce(source.try_cast("decimal(38,12)") != cast, F.lit(False))
+
+
 def rescue_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Conform ``df`` to ``schema`` and add ``_rescued_data``.
 
     Expected columns come out in schema order with the declared types.  A value that is
-    present but does not cast becomes null and is recorded, as text, in a JSON object
+    present but does not cast becomes null, and one that the cast rounds stays rounded; both
+    are recorded, as text, in a JSON object
     under its column name; columns the schema does not name are recorded the same way.
     A clean row has a null ``_rescued_data``.  Expected columns missing from the file are
     null.  Nothing is dropped and nothing throws.
@@ -67,7 +75,8 @@ def rescue_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
         cast = source.try_cast(field.dataType)
         out.append(cast.alias(field.name))
         rescued.append(
-            F.when(source.isNotNull() & cast.isNull(), source.cast("string")).alias(field.name)
+            F.when(source.isNotNull() & (cast.isNull() | _rounded(source, cast, field.dataType)),
+                   source.cast("string")).alias(field.name)
         )
     for name in df.columns:
         if name not in expected and name != RESCUED:

@@ -1,6 +1,6 @@
 """Continuous ingestion of the sales extract as files arrive in the landing folder.
 
-Three streaming jobs share one source (files matching ``<table>*.parquet``):
+Three streaming jobs share one source (``<table>.parquet`` and its numbered files):
 
 * ``bronze_append``: every arriving row is appended to bronze exactly once.  Spark's
   file sink commits each micro-batch in its ``_spark_metadata`` log together with the
@@ -20,6 +20,8 @@ last committed batch ended.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ FILES_PER_BATCH = 100
 
 
 def arriving_files(root: str, table: str) -> str:
-    """Glob of the files of ``table`` landing in ``root``: ``<table>*.parquet``."""
-    return f"{root.rstrip('/')}/{table}*.parquet"
+    """Glob of the files of ``table`` landing in ``root``: ``<table>.parquet`` and numbered
+    ones (``<table>-001.parquet``), but no other table whose name starts alike."""
+    return f"{root.rstrip('/')}/{table}{{,[-_.][0-9]*}}.parquet"
 
 
 def sales_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -58,7 +61,8 @@ def sales_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PE
 
 def checkpoint_location(spark: SparkSession, lake: Lakehouse, name: str) -> str:
     base = shared_folder(spark, f"{lake.storage_root}/_checkpoints")
-    digest = lake.storage_root.rstrip("/").rsplit("/", 1)[-1]
+    # Named after the whole storage location: warehouses may share a checkpoint folder.
+    digest = hashlib.sha1(lake.storage_root.encode()).hexdigest()[:16]
     return f"{base}/streams/{digest}/{name}"
 
 
@@ -137,7 +141,6 @@ def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
         dated = winners.withColumn("order_date", day)
         lake.upsert(dated, "silver", "sales_daily_by_date", "order_date", regroup, buckets, run,
                     touched=day_buckets)
-        lake.upsert(incoming, "silver", "sales_daily_orders", "OrderID", _latest, buckets, run)
 
         rows = lake.read_buckets("silver", "sales_daily_by_date", day_buckets, dated.limit(0))
         rows = rows.join(days, rows["order_date"].eqNullSafe(days["order_date"]), "left_semi")
@@ -146,6 +149,8 @@ def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
         kept = published.join(days, published["order_date"].eqNullSafe(days["order_date"]),
                               "left_anti")
         lake.replace_table(kept.unionByName(recomputed), "gold", "daily_sales_stream", run)
+        # Last, since a replayed batch finds here which days its orders were counted on.
+        lake.upsert(incoming, "silver", "sales_daily_orders", "OrderID", _latest, buckets, run)
 
     query = (
         sales_stream(spark, root, files_per_batch).writeStream.foreachBatch(refresh)

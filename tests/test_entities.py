@@ -73,14 +73,19 @@ def test_silver_customer_lowercases_email_and_stamps_lineage(spark):
 
 
 def test_merge_converges_for_any_batch_split(spark):
-    root = data_dir(ROOT)
-    incoming = entities.silver(spark, root, CUSTOMER).drop("load_timestamp")
-    once = cleanse.merge_latest(incoming.limit(0), incoming, CUSTOMER)
-    current = incoming.limit(0)
-    for part in (2, 0, 1):
-        batch = incoming.where(F.pmod(F.xxhash64("customer_id", "email_address"), F.lit(3)) == part)
-        current = cleanse.merge_latest(current, batch, CUSTOMER)
-    assert_same_rows(current.collect(), once.collect())
+    raw = entities.raw(spark, data_dir(ROOT), CUSTOMER)
+    # Made-up versions of one customer, tied on their date, with e-mail in mixed case.
+    tied = raw.where("ModifiedDate is not null").limit(1).select(
+        *[F.explode(F.array(*map(F.lit, ["zed@x.co", "Amy@x.co", "BOB@x.co"]))).alias(c)
+          if c == "EmailAddress" else F.col(c) for c in raw.columns])
+    rows = raw.unionByName(tied)
+    once = cleanse.merge_latest(rows.limit(0), rows, CUSTOMER)
+    for parts in ((2, 0, 1), (1, 2, 0)):
+        current = rows.limit(0)
+        for part in parts:
+            batch = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == part)
+            current = cleanse.merge_latest(current, batch, CUSTOMER)
+        assert_same_rows(current.collect(), once.collect())
 
 
 def test_merge_job_is_idempotent(spark):

@@ -5,8 +5,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from goldleaf.operators import governance
 from goldleaf.plans import governance as governance_plans
 from goldleaf.sources.landing import read_extract
@@ -17,16 +15,24 @@ def test_append_adds_one_run_once_and_keeps_history(spark):
     root = data_dir("sf0.001")
     landed = read_extract(spark, root, "check_log")
     before = Counter(tuple(r) for r in landed.collect())
-    top = landed.agg(F.max("run_id")).first()[0]
+    known = {r.run_id for r in landed.select("run_id").distinct().collect()}
     first = governance_plans.audit_log_append(spark, root)
     rows = Counter(tuple(r) for r in first.collect())
     added = rows - before
     assert sum(added.values()) == 26 and not (before - rows)
-    assert {r[0] for r in added} == {top + 1}
+    runs = {r[0] for r in added}
+    assert len(runs) == 1 and not runs & known
     again = governance_plans.audit_log_append(spark, root)
     assert Counter(tuple(r) for r in again.collect()) == rows
 
 
+def test_run_id_follows_the_content_of_the_extract(spark):
+    sales = read_extract(spark, data_dir("sf0.001"), "raw_sales")
+    same = governance_plans.content_run_id(sales)
+    assert governance_plans.content_run_id(sales.repartition(5)) == same
+    assert governance_plans.content_run_id(sales.union(sales.limit(1))) != same
+
+
 def test_retried_rows_count_once_and_any_failed_row_fails_the_check(spark):
     # Made-up log rows for the test: one check written twice, once failed.
     log = spark.createDataFrame(
