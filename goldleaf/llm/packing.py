@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
@@ -29,7 +30,10 @@ from .storage import stored
 #: Ranks are counted in this many parts of a length class, so that no class is one task.
 RANK_PARTS = 16
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+
+#: A word that ends in a letter from a to z, with punctuation after it.
+_ENDING = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
@@ -48,18 +52,28 @@ class WordTokenizer:
 
     def ids(self, text: bytes) -> bytes:
         """A text's ids as little-endian 32-bit integers."""
-        words = text.split()
+        # The tokenizer ignores case, but for its special tokens, which all hold "<|".
+        words = (text if b"<|" in text else text.lower()).split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            new = [word for word in set(words) if word not in self.known]
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            new = set(words).difference(self.known)
+            # Punctuation after a letter is a token of its own, so it needs no new encoding.
+            split = {word: _ENDING.fullmatch(word) for word in new}
+            parts = {part for word, ending in split.items() for part in (ending.groups() if ending else (word,))}
+            self._learn(parts.difference(self.known))
+            for word, ending in split.items():
+                if ending:
+                    self.known[word] = self.known[ending[1]] + self.known[ending[2]]
             return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
