@@ -91,7 +91,7 @@ def pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int, end_id: in
         rows = []
         known = _tokenizer(tokenizer)
         for text in texts:
-            data = known.ids((text.as_py() or "").encode()) + end
+            data = known.ids(text.as_py() or b"") + end
             parts = [data[i : i + 4 * capacity] for i in range(0, len(data), 4 * capacity)]
             rows.append(
                 [
@@ -106,7 +106,7 @@ def pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int, end_id: in
 
     names = ["piece", "start", "length", "ids_crc32"]
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *names, "sequence_id", "offset")]
-    return docs.select(*others, F.inline(cut(F.col(text).cast("string"))))
+    return docs.select(*others, F.inline(cut(F.col(text).cast("binary"))))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
