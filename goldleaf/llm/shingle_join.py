@@ -11,6 +11,10 @@ In each index entry every set is first compared with one other, the entry's hub.
 are linked through it need no more comparisons with each other, so large groups of near copies
 cost one comparison per set and round.  All pairs that are then still in different components
 are compared, so no link is lost.  Every comparison is exact.
+
+Sets that meet by frequent tokens only have none of their rare tokens in common, since those
+would have brought them together too.  So a set with many rare tokens, such as a copy that was
+changed too much, can be ruled out without comparing it with the members of a large group.
 """
 
 from __future__ import annotations
@@ -32,13 +36,17 @@ from .storage import stored
 #: Words of a shingle.
 SHINGLE = 5
 #: A shingle is frequent if it is in this many texts, counting only batches where it is in 2.
-FREQUENT = 4
+FREQUENT = 8
 #: Cells of the outline of a set.
 CELLS = 256
 #: Frequent shingles known to each task; the most frequent ones take precedence.
 MOST_FREQUENT = 1_000_000
 #: Rounds in which each set is compared with one other before all remaining pairs are.
 HUB_ROUNDS = 3
+#: Of each set's index entries, so many are known where pairs are formed, to form each pair once.
+KNOWN_ENTRIES = 64
+#: Marks signatures made of two frequent tokens; as signed numbers they are negative.
+PAIR = np.uint64(1 << 63)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -64,16 +72,21 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "texts": counts[often]})
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """What a set is indexed by; any two sets with a similarity of 0.8 or more share one."""
+def is_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which of ``tokens`` are in the sorted array ``frequent``."""
+    if not len(frequent):
+        return np.zeros(len(tokens), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+
+
+def signatures(tokens: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """What a set is indexed by, given which of its tokens are frequent; any two sets with a
+    similarity of 0.8 or more share one."""
     size = len(tokens)
     if size < 2:
-        return tokens
+        return tokens & ~PAIR
     needed = size // 5 + 1  # one more than a similar set can miss
-    often = np.zeros(size, bool)
-    if len(frequent):
-        often = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-    found = [tokens[~often][:needed]]
+    found = [tokens[~often][:needed] & ~PAIR]
     left = needed - len(found[0])
     if left:
         # Similar sizes are at most one level apart, so two similar sets share a level.
@@ -88,7 +101,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
             apart = 1
             while len(same := np.flatnonzero(subclass[apart:] == subclass[:-apart])):
                 pair = some[same] * np.uint64(0x9E3779B97F4A7C15) + some[same + apart]
-                found.append(hashing.mixed(pair + np.uint64(level)))
+                found.append(hashing.mixed(pair + np.uint64(level)) | PAIR)
                 apart += 1
     return np.concatenate(found)
 
@@ -149,7 +162,7 @@ def _similar(pairs: DataFrame, outlines: DataFrame, texts: DataFrame) -> DataFra
 def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
     """Index entries with each set's component so far."""
     return members.join(components(links), "node", "left").select(
-        "signature", "node", "size", F.coalesce("component", "node").alias("component")
+        "signature", "node", "size", "rare", "reach", F.coalesce("component", "node").alias("component")
     )
 
 
@@ -168,44 +181,54 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     known = often.orderBy(F.desc("texts"), "token").limit(MOST_FREQUENT).select("token").toArrow()
     frequent = np.sort(known["token"].to_numpy().view(np.uint64))
 
-    @arrow_udf("struct<size:int,cells:binary,signatures:array<bigint>>")
+    @arrow_udf("struct<size:int,rare:int,cells:binary,signatures:array<bigint>>")
     def indexed(column: pa.Array) -> pa.Array:
-        sizes, cells, found = [], [], [np.zeros(0, np.uint64)]
+        sizes, rare, cells, found = [], [], [], [np.zeros(0, np.uint64)]
         for tokens in shingle_sets(column):
+            often = is_frequent(tokens, frequent)
             sizes.append(len(tokens))
+            rare.append(len(tokens) - int(often.sum()))
             cells.append(outline(tokens))
-            found.append(signatures(tokens, frequent))
+            found.append(signatures(tokens, often))
         offsets = np.cumsum([len(x) for x in found]).astype(np.int32)
         values = pa.array(np.concatenate(found).view(np.int64))
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes, pa.int32()),
+                pa.array(rare, pa.int32()),
                 pa.array(cells, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), values),
             ],
-            names=["size", "cells", "signatures"],
+            names=["size", "rare", "cells", "signatures"],
         )
 
     # Equal texts are one node from here on.
     rows = stored(
         texts.select("key", "node", indexed("text").alias("set")).select("key", "node", "set.*"), "shingle-rows"
     )
-    nodes = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("signatures").alias("signatures"))
+    nodes = rows.groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "rare", "signatures")])
     outlines = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("cells").alias("cells"))
     entry = Window.partitionBy("signature")
+    # A similar set has at most reach / 4 tokens: 5/4 of the common ones less what this set has alone.
+    alone = F.when(F.col("signature") < 0, F.col("rare")).otherwise(0)
     members = stored(
-        nodes.select("node", "size", F.explode("signatures").alias("signature"))
+        nodes.select("node", "size", "rare", F.explode("signatures").alias("signature"))
+        .withColumn("reach", 5 * F.col("size").cast("long") - 9 * alone)
+        .withColumn("least", F.min("size").over(entry))
         .withColumn("others", F.count(F.lit(1)).over(entry))
-        .where("others > 1")
-        .drop("others"),
+        .where("others > 1 and 4 * least <= reach")
+        .drop("others", "least"),
         "shingle-index",
     )
-    near = "5 * least(size, other) >= 4 * greatest(size, other)"
+    near = "4 * other <= reach and 4 * size <= other_reach"
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for number in range(HUB_ROUNDS):
         placed = _placed(members, links)
-        first = F.struct("component", F.xxhash64("node", F.lit(number)).alias("order"), "node", "size")
-        hubs = placed.withColumn("hub", F.min(first).over(entry)).withColumn("other", F.col("hub.size"))
+        # Copies with few tokens of their own are closest to the others; each round prefers new ones.
+        order = F.col("rare") + number * F.pmod(F.xxhash64("node", F.lit(number)), F.lit(8))
+        first = F.struct(order.alias("order"), "node", "component", "size", "reach")
+        hubs = placed.withColumn("hub", F.min(first).over(entry))
+        hubs = hubs.withColumn("other", F.col("hub.size")).withColumn("other_reach", F.col("hub.reach"))
         pairs = hubs.where("component <> hub.component").where(near).groupBy("node").agg(F.min("hub").alias("hub"))
         links = links.unionByName(
             _similar(pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")), outlines, texts)
@@ -213,11 +236,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     placed = _placed(members, links)
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     apart = placed.join(mixed.where("x <> y").select("signature"), "signature")
+    # Pairs are formed in the first entry that both share, single tokens (not negative) first.
+    known = apart.groupBy("node").agg(
+        F.slice(F.sort_array(F.collect_set("signature"), asc=False), 1, KNOWN_ENTRIES).alias("known")
+    )
+    earlier = F.filter("known", lambda s: s > F.col("signature"))
+    apart = stored(
+        apart.join(known, "node").select("signature", "node", "size", "reach", "component", earlier.alias("earlier")),
+        "shingle-apart",
+    )
     other = apart.select(
-        "signature", F.col("node").alias("b"), F.col("size").alias("other"), F.col("component").alias("c")
+        "signature",
+        F.col("node").alias("b"),
+        F.col("size").alias("other"),
+        F.col("reach").alias("other_reach"),
+        F.col("component").alias("c"),
+        F.col("earlier").alias("other_earlier"),
     )
-    rest = apart.withColumnRenamed("node", "a").join(other, "signature").where("a < b and component <> c")
-    rest = _similar(rest.where(near).select("a", "b").distinct(), outlines, texts)
+    rest = apart.withColumnRenamed("node", "a").join(other, "signature").where("a < b and component <> c").where(near)
+    rest = rest.where(~F.arrays_overlap("earlier", "other_earlier")).select("a", "b").distinct()
+    rest = _similar(rest, outlines, texts)
     found = components(links.unionByName(rest))
 
     classes = rows.select("key", "node", "size").join(found, "node", "left")

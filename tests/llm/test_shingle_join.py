@@ -69,8 +69,8 @@ def test_similar_sets_share_a_signature():
         missing = int(pick.integers(0, size // 5 + 1))
         x, y = np.sort(base[:size]), np.sort(base[missing:size])
         if 10 * len(y) >= 8 * len(x):
-            shared = np.intersect1d(shingle_join.signatures(x, frequent), shingle_join.signatures(y, frequent))
-            assert len(shared)
+            found = [shingle_join.signatures(s, shingle_join.is_frequent(s, frequent)) for s in (x, y)]
+            assert len(np.intersect1d(*found))
 
 
 def test_components_of_a_long_chain(spark):
