@@ -22,10 +22,10 @@ def revenue_by_category(by_category: DataFrame) -> DataFrame:
 def orders_by_category(by_category: DataFrame) -> DataFrame:
     """Pie chart: orders per category and the category's share of all orders.
 
-    The grand total is an uncorrelated scalar subquery: computed once, then applied as a
-    constant, with no join and no single-partition window.
+    The grand total is summed over the summary, one row per category, so the orders behind
+    it are read and deduplicated once.
     """
-    total = by_category.select(F.sum("total_orders")).scalar()
+    total = F.sum("total_orders").over(Window.partitionBy())
     return by_category.select(
         "total_orders",
         "Category",
