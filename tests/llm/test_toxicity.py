@@ -30,3 +30,21 @@ def test_without_labels_every_text_scores_low(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(model.score("text")).first()[0] < 0.7
+
+
+def test_scattered_hits_in_a_very_long_text_are_not_toxic(spark):
+    pick = random.Random(5)
+    plain = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
+
+    def text(size: int, insults: int) -> str:
+        words = pick.choices(plain, k=size)
+        for at in range(insults):
+            words[(2 * at + 1) * size // (2 * insults)] = "scumbag"
+        return " ".join(words)
+
+    rows = [(i, text(60, 3 * (i % 5 == 0)), int(i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    long = [(0, text(50_000, 6)), (1, text(5_000, 60)), (2, text(60, 3))]
+    scores = spark.createDataFrame(long, "id int, text string").select("id", model.score("text")).collect()
+    assert [score >= 0.7 for _, score in sorted(scores)] == [False, True, True]
