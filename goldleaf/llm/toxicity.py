@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import log
 
 import pyarrow as pa
 import zstandard
@@ -33,6 +34,8 @@ MOST_HITS = 4
 STRETCH = 1000
 #: Judged words that a task remembers.
 REMEMBERED_WORDS = 300_000
+#: Up to so many labels are sent to every task; with more, texts and labels are shuffled.
+BROADCAST_LABELS = 1_000_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -116,6 +119,14 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def _evidence(share: float) -> Column:
+    """How unlikely it is that a word's texts are toxic as often as they are if a ``share`` of
+    all texts is: the negative logarithm of Chernoff's bound on that probability."""
+    texts = F.col("bad") + F.col("good")
+    ordinary = F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (texts * (1 - share)))).otherwise(0)
+    return F.col("bad") * F.log(F.col("bad") / (texts * share)) + ordinary
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -123,33 +134,41 @@ def fit(
     text: str = "text",
     label: str = "toxic",
     most_rows: int = 20_000,
-    least_share: float = 0.012,
+    least_texts: int = 3,
+    chance: float = 0.003,
     contrast: float = 50,
 ) -> ToxicityModel:
-    """Train on the texts that ``labels`` covers, on about ``most_rows`` of them at most.
+    """Train on the texts that ``labels`` covers.
 
-    The toxic dictionary takes the words found in ``least_share`` of the toxic texts (3 at
-    least) and ``contrast`` times rarer in ordinary ones; the ordinary one takes the most
-    common words of ordinary texts.  Without toxic labels every text gets the same low score.
+    The toxic dictionary takes the words found in ``least_texts`` toxic texts or more,
+    ``contrast`` times rarer in ordinary ones, and so one-sided that a word which has nothing
+    to do with toxicity would be so with a probability of ``chance`` at most.  Neither limit
+    grows with the number of labels, so the words of a small language count however many
+    labels others have.  The ordinary dictionary takes the most common words of ordinary texts.
+
+    Scores are set on about ``most_rows`` of the labelled texts at most.  Without toxic labels
+    every text gets the same low score.
     """
-    chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-    every = max(-(-chosen.count() // most_rows), 1)
-    sample = chosen.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).select(
+    chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("__key"), F.col(label).cast("int").alias("toxic")
     )
-    texts = docs.join(F.broadcast(sample), F.col(key) == F.col("__key")).select(
-        F.col(text).cast("string").alias("text"), "toxic"
-    )
+    rows = chosen.count()
+    texts = docs.join(
+        F.broadcast(chosen) if rows <= BROADCAST_LABELS else chosen, F.col(key) == F.col("__key")
+    ).select("__key", F.col(text).cast("string").alias("text"), "toxic")
     words = (
-        texts.mapInArrow(_document_counts, "word binary, toxic int, docs long")
+        texts.select("text", "toxic")
+        .mapInArrow(_document_counts, "word binary, toxic int, docs long")
         .groupBy("word")
         .agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == t, F.col("docs"))), F.lit(0)).alias(n) for t, n in ((1, "bad"), (0, "good"))])
     )
     # The empty word stands for the texts themselves.
     total = words.where("length(word) = 0").first()
     bad, good = (total.bad, total.good) if total else (0, 0)
-    telling = (F.col("bad") >= max(3, least_share * bad)) & (
-        F.col("good") * bad * contrast <= F.col("bad") * good
+    telling = (
+        (F.col("bad") >= least_texts)
+        & (F.col("good") * bad * contrast <= F.col("bad") * good)
+        & (_evidence((bad + 1) / (bad + good + 2)) >= -log(chance))
     )
     toxic = [bytes(r.word) for r in words.where(telling & (F.length("word") > 2)).orderBy("word").limit(5000).collect()]
     common = words.where((F.length("word") > 0) & ~telling).orderBy(F.desc("good"), "word").limit(3000)
@@ -159,7 +178,9 @@ def fit(
     lengths = Counter(len(whole.compress(_window(word))) for word in toxic)
     short = lengths.most_common(1)[0][0] if toxic else 0
     model = ToxicityModel(tuple(toxic), tuple(ordinary), short, 2)
-    seen = {(r.hits, r.toxic): r["count"] for r in texts.groupBy(model.hits()("text").alias("hits"), "toxic").count().collect()}
+    every = max(-(-rows // most_rows), 1)
+    sample = texts.where(F.pmod(F.xxhash64("__key"), F.lit(every)) == 0)
+    seen = {(r.hits, r.toxic): r["count"] for r in sample.groupBy(model.hits()("text").alias("hits"), "toxic").count().collect()}
     return ToxicityModel(model.toxic, model.ordinary, short, 2, _calibrated(seen))
 
 

@@ -48,3 +48,18 @@ def test_scattered_hits_in_a_very_long_text_are_not_toxic(spark):
     long = [(0, text(50_000, 6)), (1, text(5_000, 60)), (2, text(60, 3))]
     scores = spark.createDataFrame(long, "id int, text string").select("id", model.score("text")).collect()
     assert [score >= 0.7 for _, score in sorted(scores)] == [False, True, True]
+
+
+def test_words_of_a_small_language_count_however_many_labels_others_have(spark):
+    pick = random.Random(3)
+    rows = []
+    for i in range(2500):
+        toxic = i % 5 == 0
+        small = i < 20
+        words = ["".join(pick.choices("opqrst" if small else "abcdefgh", k=5)) for _ in range(30)]
+        rows.append((i, " ".join(words + toxic * ["klootzak" if small else "scumbag"] * 2), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), most_rows=1000)
+    assert {b"klootzak", b"scumbag"} <= set(model.toxic)
+    text = spark.createDataFrame([("tqors klootzak prost klootzak",)], "text string")
+    assert text.select(model.score("text")).first()[0] >= 0.7
