@@ -49,8 +49,20 @@ def _window(word: bytes) -> bytes:
 def _compressor(words: tuple[bytes, ...]) -> zstandard.ZstdCompressor:
     content = b"".join(map(_window, words)).rjust(8)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=9)
-    return zstandard.ZstdCompressor(level=9, dict_data=dictionary, write_content_size=False)
+    # A search tree over the whole content finds every word, also among many that begin alike.
+    size = min(max(len(content).bit_length(), 10), 26)
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTLAZY2,
+        window_log=size,
+        chain_log=size + 1,
+        hash_log=min(size, 17),
+        search_log=min(size, 16),
+        min_match=4,
+        target_length=999,
+        write_content_size=False,
+    )
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
 
 
 class Distance:
@@ -137,6 +149,7 @@ def fit(
     least_texts: int = 3,
     chance: float = 0.003,
     contrast: float = 50,
+    most_words: int = 5000,
 ) -> ToxicityModel:
     """Train on the texts that ``labels`` covers.
 
@@ -144,7 +157,9 @@ def fit(
     ``contrast`` times rarer in ordinary ones, and so one-sided that a word which has nothing
     to do with toxicity would be so with a probability of ``chance`` at most.  Neither limit
     grows with the number of labels, so the words of a small language count however many
-    labels others have.  The ordinary dictionary takes the most common words of ordinary texts.
+    labels others have.  If more than ``most_words`` words qualify, those found in the most
+    toxic texts are taken, which bounds the dictionary that every task loads.  The ordinary
+    dictionary takes the most common words of ordinary texts.
 
     Scores are set on about ``most_rows`` of the labelled texts at most.  Without toxic labels
     every text gets the same low score.
@@ -170,13 +185,15 @@ def fit(
         & (F.col("good") * bad * contrast <= F.col("bad") * good)
         & (_evidence((bad + 1) / (bad + good + 2)) >= -log(chance))
     )
-    toxic = [bytes(r.word) for r in words.where(telling & (F.length("word") > 2)).orderBy("word").limit(5000).collect()]
+    found = words.where(telling & (F.length("word") > 2)).orderBy(F.desc("bad"), "word").limit(most_words)
+    toxic = [bytes(r.word) for r in found.collect()]
     common = words.where((F.length("word") > 0) & ~telling).orderBy(F.desc("good"), "word").limit(3000)
     ordinary = [bytes(r.word) for r in common.collect()]
-    # A window that its own dictionary holds shows how short a single reference is.
+    # Windows that their own dictionary holds show how short a single reference is; those far
+    # back take a byte more.
     whole = _compressor(tuple(toxic))
-    lengths = Counter(len(whole.compress(_window(word))) for word in toxic)
-    short = lengths.most_common(1)[0][0] if toxic else 0
+    lengths = sorted(len(whole.compress(_window(word))) for word in toxic)
+    short = lengths[9 * (len(lengths) - 1) // 10] if toxic else 0
     model = ToxicityModel(tuple(toxic), tuple(ordinary), short, 2)
     every = max(-(-rows // most_rows), 1)
     sample = texts.where(F.pmod(F.xxhash64("__key"), F.lit(every)) == 0)

@@ -63,3 +63,14 @@ def test_words_of_a_small_language_count_however_many_labels_others_have(spark):
     assert {b"klootzak", b"scumbag"} <= set(model.toxic)
     text = spark.createDataFrame([("tqors klootzak prost klootzak",)], "text string")
     assert text.select(model.score("text")).first()[0] >= 0.7
+
+
+def test_a_full_dictionary_keeps_the_most_common_toxic_words(spark):
+    pick = random.Random(6)
+    rows = []
+    for i in range(400):
+        words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(30)]
+        rows.append((i, " ".join(words + (i % 5 == 0) * ["scumbag" if i > 100 else "moron"]), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), most_words=1)
+    assert model.toxic == (b"scumbag",)
