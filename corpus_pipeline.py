@@ -23,9 +23,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest doc_id, nulls last.
+
+    Rows may repeat a doc_id or lack one, so texts are told apart by their hash.  Equal texts
+    become one row before they are shuffled.  Texts without words are nobody's copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    keyed = docs.select("text", F.struct(order.alias("order"), F.xxhash64(text).alias("hash")).alias("key"))
+    copies = (
+        near_duplicates(keyed, key="key")
+        .where("key.hash <> component_id.hash")
+        .select(F.struct(F.col("key.hash").alias("hash"), F.lit(0).cast("long").alias("row")).alias("same"))
+        .distinct()
+    )
+    row = F.when(text.rlike(r"[^\x20\x09-\x0D]"), 0).otherwise(F.monotonically_increasing_id() + 1)
+    once = (
+        docs.select(F.struct(F.xxhash64(text).alias("hash"), row.alias("row")).alias("same"), order.alias("order"), F.struct("*").alias("doc"))
+        .groupBy("same")
+        .agg(F.min_by("doc", "order").alias("doc"))
+    )
+    return once.join(copies, "same", "left_anti").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
