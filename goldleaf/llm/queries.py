@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, packing, quality_rules, sharding, toxicity
+from . import importance, mixing, packing, piece_tokens, quality_rules, sharding, toxicity, whitening
 from .byte_suffixes import drop_repeated_bytes
 from .shingle_join import near_duplicates
 from .storage import stored
@@ -143,3 +143,37 @@ def word_tokenizer() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' pieces, packed into sequences of at most 4096 tokens."""
     return packing.pack(_texts(spark, folder), word_tokenizer(), capacity=4096, end_id=1)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for their likeness to the benchmark."""
+    scored = importance.score(_texts(spark, folder), _table(spark, folder, "benchmark"))
+    drawn = importance.draw(scored.drop("text"), percent=10, eligible=F.col("n_words") >= 20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened coordinates along the 16 main directions of all vectors."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors, count=16, scale=64)
+
+
+def piece_tokenizer() -> str:
+    """The model of pieces with byte fallback among the public ones that TOKENIZER_DIR holds."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids, end id included, and of the text they decode to."""
+    model = piece_tokenizer()
+    ids = piece_tokens.encode(model, end=True)(F.col("text").cast("string"))
+    return (
+        _texts(spark, folder)
+        .select("doc_id", ids.alias("ids"))
+        .select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2(piece_tokens.decode(model)("ids"), 256).alias("decoded_sha256"),
+        )
+    )
