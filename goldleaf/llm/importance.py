@@ -12,8 +12,6 @@ highest score is found by a distributed quickselect, so only the winners are eve
 from __future__ import annotations
 
 import math
-import operator
-import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -26,8 +24,11 @@ from pyspark.sql.functions import arrow_udf
 
 from .storage import stored
 
-#: Runs of ASCII letters, digits and all bytes above ASCII, in lower-cased UTF-8.
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Words are runs of ASCII letters, digits and all bytes above ASCII: this lower-cases them and
+#: turns every other byte into a space.
+_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+#: Texts are split into words about this many bytes at a time.
+PIECE_BYTES = 1 << 20
 #: Hashed features that a task remembers.
 REMEMBERED_FEATURES = 300_000
 #: Pivots of one round of quickselect.
@@ -47,9 +48,18 @@ class _Buckets(dict):
         return bucket
 
 
+def _words(text: str | None) -> Iterator[bytes]:
+    letters, start = (text or "").encode().translate(_LETTERS), 0
+    while start < len(letters):
+        end = letters.find(b" ", start + PIECE_BYTES)
+        end = len(letters) if end < 0 else end
+        yield from letters[start:end].split(b" ")
+        start = end
+
+
 def _features(text: str | None, longest: int) -> Iterator[bytes]:
     """All runs of 1 to ``longest`` consecutive words, joined by spaces."""
-    words = map(operator.methodcaller("group"), _WORD.finditer((text or "").encode().lower()))
+    words = filter(None, _words(text))
     return words if longest == 1 else _runs(words, longest)
 
 
