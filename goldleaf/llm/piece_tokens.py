@@ -65,12 +65,12 @@ class PieceEncoder:
             if len(piece) > 1
         }
         self.automaton = ahocorasick.Automaton()
-        for piece in self.shorter:
+        for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         self.words = re.compile(self._word_pattern())
         self.known = Remembered(self.word)
-        self.compatible = lru_cache(REMEMBERED)(self._compatible)
+        self.fits: dict[tuple[str, str], str] = {}
 
     def _word_pattern(self) -> str:
         """Matches stretches of a text that no piece crosses, so that each can be encoded by
@@ -95,32 +95,49 @@ class PieceEncoder:
             at = min(joined)[1]
             parts[at : at + 2] = [pairs[at]]
 
-    def _compatible(self, piece: str, following: str) -> bool:
-        return self.merged(piece + following) == ([piece, following] if piece else [following])
+    def _fitting(self, before: str, piece: str) -> str:
+        """The longest piece that begins ``piece`` and is compatible with the one before, if any."""
+        if len(self.fits) >= REMEMBERED:
+            self.fits.clear()
+        fit = piece
+        while fit and self.merged(before + fit) != ([before, fit] if before else [fit]):
+            fit = self.shorter.get(fit, "")
+        self.fits[before, piece] = fit
+        return fit
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word by backtracking."""
-        longest = bytearray(b"\x01") * len(word)  # a character without any piece stands for itself
-        for last, length in self.automaton.iter(word):
-            longest[last - length + 1] = length
-        compatible, shorter = self.compatible, self.shorter
+        fits, shorter, matches = self.fits, self.shorter, self.automaton.iter_long
         failed = bytearray(len(word) // 8 + 1)
         taken: list[str] = []
-        at, before, piece = 0, "", word[: longest[0]]
-        while True:
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(before, piece):
-                taken.append(piece)
-                if end == len(word):
-                    return taken
-                at, before, piece = end, piece, word[end : end + longest[end]]
-                continue
-            while piece not in shorter:  # nothing goes on from here, so take the last piece back
+        at, before, size = 0, "", len(word)
+        run, piece = None, ""
+        while at < size:
+            if not piece:
+                # The longest match from here: the next of the run if that has come this far.
+                run = run or matches(word, at)
+                last, length = next(run, (size, 0))
+                if last - length + 1 == at:
+                    piece = word[at : last + 1]
+                else:  # a character without any piece stands for itself
+                    run, piece = None, word[at]
+            fit = fits.get((before, piece))
+            if fit is None:
+                fit = self._fitting(before, piece)
+            if fit:
+                end = at + len(fit)
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    taken.append(fit)
+                    run = run if fit == piece else None
+                    at, before, piece = end, fit, ""
+                    continue
+            while fit not in shorter:  # nothing goes on from here, so take the last piece back
                 failed[at >> 3] |= 1 << (at & 7)
-                piece = taken.pop()
-                at -= len(piece)
+                fit = taken.pop()
+                at -= len(fit)
                 before = taken[-1] if taken else ""
-            piece = shorter[piece]
+            run, piece = None, shorter[fit]
+        return taken
 
     def word(self, word: str) -> tuple[int, ...]:
         ids: list[int] = []
