@@ -282,10 +282,12 @@ class References(Check):
 @dataclass(frozen=True)
 class Columns(Check):
     """Required columns are present (any order); with ``exact`` no others are allowed.
-    Violations count the missing (and, if exact, unexpected) names."""
+    Violations count the missing (and, if exact, unexpected) names, or are 1 for any number of
+    them unless ``counted``."""
 
     names: tuple[str, ...] = ()
     exact: bool = False
+    counted: bool = True
     name: str = "columns"
 
     def static(self, df: DataFrame) -> tuple[str, str, int]:
@@ -293,7 +295,8 @@ class Columns(Check):
         missing = [n for n in self.names if n not in have]
         extra = [n for n in have if n not in self.names] if self.exact else []
         actual = f"missing {missing}" + (f", unexpected {extra}" if extra else "")
-        return ", ".join(self.names), actual, len(missing) + len(extra)
+        faults = len(missing) + len(extra)
+        return ", ".join(self.names), actual, faults if self.counted else min(faults, 1)
 
 
 @dataclass(frozen=True)

@@ -50,21 +50,42 @@ def rule_report(df: DataFrame, id_column: str, rules: Sequence[tuple[str, Column
     return df.select(F.col(id_column), F.explode(broken).alias("rule"))
 
 
+#: Rows to judge (with any flags the rules need), their id column, and the named rules, each
+#: a condition that holds for rows breaking it.
+RuleSet = tuple[DataFrame, str, list[tuple[str, Column]]]
+
+
+def rule_results(rule_set: RuleSet, layer: str, table: str) -> DataFrame:
+    """One check result per rule, passed or failed: how many rows break it, in one pass."""
+    df, _, rules = rule_set
+    counts = F.array(*[F.struct(F.lit(name).alias("check_name"), F.count_if(broken).alias("violations"))
+                       for name, broken in rules])
+    return df.agg(counts.alias("a")).select(F.inline("a")).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "check_name",
+        F.lit("0").alias("expected"), F.col("violations").cast("string").alias("actual"),
+        "violations", (F.col("violations") == 0).alias("passed"))
+
+
 def _not_null_rules(columns: Sequence[str]) -> list[tuple[str, Column]]:
     return [(f"not_null:{c}", F.col(c).isNull()) for c in columns]
 
 
-def customer_exceptions(customers: DataFrame) -> DataFrame:
-    """Silver customers breaking a customer rule (a null email breaks none)."""
+def customer_rules(customers: DataFrame) -> RuleSet:
+    """The rules of silver customers. A null email breaks none."""
     email = F.col("email_address")
     rules = _not_null_rules(["first_name", "last_name", "modified_date"]) + [
         ("email_format", email.isNotNull() & ~email.rlike(EMAIL_PATTERN)),
     ]
-    return rule_report(customers, "customer_id", rules)
+    return customers, "customer_id", rules
 
 
-def product_exceptions(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Silver products breaking a product rule; nulls break only not-null rules."""
+def customer_exceptions(customers: DataFrame) -> DataFrame:
+    """Silver customers breaking a customer rule (a null email breaks none)."""
+    return rule_report(*customer_rules(customers))
+
+
+def product_rules(products: DataFrame, categories: DataFrame) -> RuleSet:
+    """The rules of silver products. Nulls break only not-null rules."""
     flagged = flag_orphans(products, "product_category_id", categories, "ProductCategoryID",
                            "orphan_category")
     rules = [
@@ -74,11 +95,16 @@ def product_exceptions(products: DataFrame, categories: DataFrame) -> DataFrame:
         ("orphan_category", F.col("orphan_category")),
     ] + _not_null_rules(["product_name", "product_number", "standard_cost", "list_price",
                          "modified_date"])
-    return rule_report(flagged, "product_id", rules)
+    return flagged, "product_id", rules
 
 
-def order_header_exceptions(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver orders breaking an order header rule; comparisons skip null operands."""
+def product_exceptions(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Silver products breaking a product rule; nulls break only not-null rules."""
+    return rule_report(*product_rules(products, categories))
+
+
+def order_header_rules(orders: DataFrame, customers: DataFrame) -> RuleSet:
+    """The rules of silver order headers. Nulls break only not-null rules."""
     flagged = flag_orphans(orders, "customer_id", customers, "CustomerID", "orphan_customer")
     rules = _not_null_rules(["order_date", "due_date", "status_code", "customer_id", "sub_total",
                              "tax_amount", "freight", "total_due"]) + [
@@ -91,11 +117,16 @@ def order_header_exceptions(orders: DataFrame, customers: DataFrame) -> DataFram
         ("negative:freight", F.col("freight") < 0),
         ("total_due_mismatch", F.col("total_due") != total_due_formula()),
     ]
-    return rule_report(flagged, "sales_order_id", rules)
+    return flagged, "sales_order_id", rules
 
 
-def order_detail_exceptions(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Silver order lines breaking an order line rule; nulls skip the rule."""
+def order_header_exceptions(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver orders breaking an order header rule; comparisons skip null operands."""
+    return rule_report(*order_header_rules(orders, customers))
+
+
+def order_detail_rules(lines: DataFrame, orders: DataFrame, products: DataFrame) -> RuleSet:
+    """The rules of silver order lines. Nulls break only not-null rules."""
     flagged = flag_orphans(lines, "sales_order_id", orders, "SalesOrderID", "orphan_order")
     flagged = flag_orphans(flagged, "product_id", products, "ProductID", "orphan_product")
     discount = F.col("unit_price_discount")
@@ -107,7 +138,12 @@ def order_detail_exceptions(lines: DataFrame, orders: DataFrame, products: DataF
         ("discount", (discount < 0) | (discount > 1)),
         ("line_total_mismatch", F.col("line_total") != line_total_formula()),
     ]
-    return rule_report(flagged, "sales_order_detail_id", rules)
+    return flagged, "sales_order_detail_id", rules
+
+
+def order_detail_exceptions(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver order lines breaking an order line rule; nulls skip the rule."""
+    return rule_report(*order_detail_rules(lines, orders, products))
 
 
 def orphan_records(child: DataFrame, child_id: str, fk: str, parent: DataFrame, parent_key: str,

@@ -53,6 +53,11 @@ class ColumnMap:
     not_before: str | None = None
     references: tuple[str, str] | None = None
 
+    @property
+    def source_type(self) -> T.DataType:
+        """The type the source declares: datetimes keep their time of day until silver."""
+        return STAMP if self.transform == "date" else self.dtype
+
 
 @dataclass(frozen=True)
 class EntityMapping:
@@ -70,6 +75,11 @@ class EntityMapping:
     def source_columns(self) -> list[str]:
         return [c.source for c in self.columns if c.source is not None]
 
+    def declared(self) -> list[tuple[str, str, T.DataType, bool]]:
+        """Each source column with its bronze name, declared type and whether it is mandatory."""
+        return [(c.source, target_name(c, "bronze"), c.source_type, not c.nullable)
+                for c in self.columns if c.source is not None]
+
     def column_target(self, source: str) -> str:
         for c in self.columns:
             if c.source == source:

@@ -58,7 +58,7 @@ def validate_silver_sales(silver: DataFrame, bronze: DataFrame) -> DataFrame:
         Between("Amount", 0, strict_minimum=True),
         NotNull("ingested_at"),
         RowCount(minimum=1, maximum=bronze_rows, name="row_count_vs_bronze"),
-        Columns(tuple(SALES_COLUMNS + ["ingested_at"])),
+        Columns(tuple(SALES_COLUMNS + ["ingested_at"]), counted=False),
     ]
     return run_suite(silver, "Silver", SALES_TABLE, checks)
 

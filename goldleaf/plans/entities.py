@@ -234,14 +234,9 @@ def line_total_variance(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_order_header(spark: SparkSession, root: str) -> DataFrame:
     """Enforce the header's declared schema: accepted rows go on to silver; rows lacking a
     mandatory value, or holding one that does not fit its declared type, go to
-    ``audit.sales_order_quarantine`` with the target names of those columns.  The landed
-    types are the declared source types (the datetimes keep their time of day until
-    silver casts them to dates)."""
+    ``audit.sales_order_quarantine`` with the target names of those columns."""
     header = raw(spark, root, ORDER_HEADER)
-    source_types = {f.name: f.dataType for f in header.schema.fields}
-    declared = [(c.source, c.bronze_target or c.target, source_types[c.source], not c.nullable)
-                for c in ORDER_HEADER.columns]
-    accepted, quarantined = exceptions.enforce_schema(header, declared, "SalesOrderID",
+    accepted, quarantined = exceptions.enforce_schema(header, ORDER_HEADER.declared(), "SalesOrderID",
                                                       "sales_order_id")
     run = RunContext()
     lake = Lakehouse.for_landing(spark, root)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.operators import governance
+from goldleaf.operators import governance, history
 from goldleaf.plans.sales import SALES_EXTRACT, sales_validation_results
 from goldleaf.runtime import RunContext
 from goldleaf.sources.lakehouse import Lakehouse
@@ -15,6 +15,7 @@ from goldleaf.sources.landing import read_extract
 
 CHECK_LOG = "check_log"
 SIGNOFF = "signoff"
+PUBLISH_LOG = "publish_log"
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +73,14 @@ def audit_log_append(spark: SparkSession, root: str) -> DataFrame:
         lake.append(rows, "audit", "sales_runs")
     landed = read_extract(spark, root, CHECK_LOG)
     return landed.unionByName(lake.read("audit", "sales_runs").select(*landed.columns))
+
+
+def check_failure_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every failure of a check, from the run where it began to the run that fixed it."""
+    return history.failure_episodes(read_extract(spark, root, CHECK_LOG))
+
+
+def refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per refresh run and layer the gate's verdict, the tables published and their rows."""
+    return history.refresh_history(read_extract(spark, root, CHECK_LOG),
+                                   read_extract(spark, root, PUBLISH_LOG))

@@ -48,7 +48,7 @@ class RefreshOutcome:
 REFRESH_LOG = "refresh_log"
 
 
-def _log_results(lake: Lakehouse, results: DataFrame, run: RunContext) -> DataFrame:
+def log_results(lake: Lakehouse, results: DataFrame, run: RunContext) -> DataFrame:
     """Append a layer's results to ``audit.refresh_log``; a run's layer is logged once."""
     rows = governance.log_rows(results, run.run_id, run.timestamp_ntz())
     logged = lake.read("audit", REFRESH_LOG)
@@ -82,7 +82,7 @@ def refresh(spark: SparkSession, root: str, enforce: bool = True,
     outcome = RefreshOutcome(run)
 
     def gate(results: dict[str, DataFrame]) -> bool:
-        _log_results(lake, union_results(list(results.values())), run)
+        log_results(lake, union_results(list(results.values())), run)
         verdicts = _verdicts(lake, run, list(results), policy)
         outcome.verdicts.update(verdicts)
         log.info("run %d verdicts: %s", run.run_id, verdicts)

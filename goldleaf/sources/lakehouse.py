@@ -3,8 +3,11 @@
 Every write goes to a fresh folder under the table's storage directory.  Only when the
 write has fully succeeded does the catalog entry move to it (``ALTER TABLE ... SET
 LOCATION``), so a failed or interrupted write leaves the published table intact and a
-rerun simply writes another folder.  Earlier folders are kept for rollback; pruning them
-is left to the storage retention policy.
+rerun simply writes another folder.  Earlier folders are kept for rollback; ``unused_versions``
+lists them, and removing them is left to the storage retention policy.
+
+Tables that belong together are published as a group: one manifest file names the new version
+of each, and writing that file is what publishes them all.
 """
 
 from __future__ import annotations
@@ -90,7 +93,7 @@ class Lakehouse:
         return self._recover(layer, name)
 
     def _recover(self, layer: str, name: str) -> bool:
-        markers = _list_names(self.spark, f"{self.table_dir(layer, name)}/_published")
+        markers = self._published_versions(layer, name)
         if not markers:
             return False
         self.ensure_layer(layer)
@@ -100,6 +103,20 @@ class Lakehouse:
                                        source="parquet")
         return True
 
+    def _published_versions(self, layer: str, name: str) -> set[str]:
+        """Every version of a table that was ever published, alone or in a group."""
+        table = f"{table_identifier(layer)}/{table_identifier(name)}"
+        groups = [members[table] for members in self._manifests() if table in members]
+        return {*_list_names(self.spark, f"{self.table_dir(layer, name)}/_published"), *groups}
+
+    def _manifests(self) -> list[dict[str, str]]:
+        """The committed group publishes, each as the version of every table in it."""
+        folder = f"{self.storage_root}/_groups"
+        if not any(name.endswith(".json") for name in _list_names(self.spark, folder)):
+            return []
+        lines = self.spark.read.text(folder, pathGlobFilter="*.json", wholetext=True).collect()
+        return [json.loads(row.value) for row in lines]
+
     def read_or_empty(self, layer: str, name: str, empty: DataFrame) -> DataFrame:
         """The stored table, or ``empty`` when this lakehouse has not published it yet."""
         return self.read(layer, name) if self.exists(layer, name) else empty
@@ -112,8 +129,13 @@ class Lakehouse:
     # -- writes ---------------------------------------------------------------------
     def _publish(self, layer: str, name: str, path: str, schema=None) -> DataFrame:
         """Point ``layer.name`` at the fully written ``path`` and record the publish in a
-        marker file (``_published/<version>``) that outlives the session catalog.  The
-        catalog entry is moved in place when the columns are unchanged, else recreated."""
+        marker file (``_published/<version>``) that outlives the session catalog."""
+        self._point(layer, name, path, schema)
+        _touch(self.spark, f"{self.table_dir(layer, name)}/_published/{path.rsplit('/', 1)[-1]}")
+        return self.read(layer, name)
+
+    def _point(self, layer: str, name: str, path: str, schema=None) -> None:
+        """Move the catalog entry in place when the columns are unchanged, else recreate it."""
         ident = self.qualified(layer, name)
         new_schema = schema if schema is not None else self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(ident) and _columns(self.read(layer, name).schema) \
@@ -123,8 +145,37 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
             self.spark.catalog.createTable(ident, path=path, source="parquet")
         self.spark.catalog.refreshTable(ident)
-        _touch(self.spark, f"{self.table_dir(layer, name)}/_published/{path.rsplit('/', 1)[-1]}")
-        return self.read(layer, name)
+
+    def publish_group(self, staged: dict[tuple[str, str], str], run: RunContext | None = None) -> None:
+        """Publish staged versions of several tables, ``(layer, name)`` to folder, all or none.
+
+        The manifest is written last and appears by one rename.  If anything fails before that,
+        the catalog entries moved so far go back; if the process dies instead, a new session
+        finds no manifest and keeps every old version.
+        """
+        before = {table: self.location(*table) if self.exists(*table) else None for table in staged}
+        moved: list[tuple[str, str]] = []
+        try:
+            for table, path in staged.items():
+                moved.append(table)
+                self._point(*table, path)
+            members = {f"{table_identifier(layer)}/{table_identifier(name)}": path.rsplit("/", 1)[-1]
+                       for (layer, name), path in staged.items()}
+            self._write_manifest((run or RunContext()).tag, members)
+        except BaseException:
+            for table in moved:
+                if before[table] is None:
+                    self.retire_table(*table)
+                else:
+                    self._point(*table, before[table])
+            raise
+
+    def _write_manifest(self, tag: str, members: dict[str, str]) -> None:
+        folder = f"{self.storage_root}/_groups"
+        _make_folder(self.spark, folder)
+        draft = f"{folder}/{tag}-{uuid.uuid4().hex}"
+        _write_text(self.spark, f"{draft}.draft", json.dumps(members))
+        _rename(self.spark, f"{draft}.draft", f"{draft}.json")
 
     def replace_table(
         self,
@@ -304,14 +355,7 @@ class Lakehouse:
         table_dir = self.table_dir(layer, name)
         if not path_exists(self.spark, f"{table_dir}/_buckets"):
             return False
-        markers = (
-            self.spark.read.text(f"{table_dir}/_buckets")
-            .select(F.regexp_extract(F.input_file_name(), r"(v-[^/]+)\.txt$", 1).alias("version"),
-                    F.explode(F.split("value", ",")).alias("bucket"))
-            .groupBy(F.col("bucket").cast("int").alias("bucket")).agg(F.max("version").alias("version"))
-            .collect()
-        )
-        latest = {r["bucket"]: r["version"] for r in markers}
+        latest = self._bucket_versions(layer, name)
         if not latest:
             return False
         some_version = next(iter(latest.values()))
@@ -324,6 +368,17 @@ class Lakehouse:
         self.spark.catalog.refreshTable(ident)
         return True
 
+    def _bucket_versions(self, layer: str, name: str) -> dict[int, str]:
+        """The latest version of each bucket of a bucketed table, from its version markers."""
+        markers = (
+            self.spark.read.text(f"{self.table_dir(layer, name)}/_buckets")
+            .select(F.regexp_extract(F.input_file_name(), r"(v-[^/]+)\.txt$", 1).alias("version"),
+                    F.explode(F.split("value", ",")).alias("bucket"))
+            .groupBy(F.col("bucket").cast("int").alias("bucket")).agg(F.max("version").alias("version"))
+            .collect()
+        )
+        return {r["bucket"]: r["version"] for r in markers}
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` once and read it back from shared storage.
 
@@ -339,6 +394,52 @@ class Lakehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def unused_versions(self) -> DataFrame:
+        """Stored table versions that no published table uses: ``layer, table_name, version,
+        reason, row_count, bytes``.  Nothing is deleted.
+
+        A version was ``replaced`` if it was ever published, else its write or its publish
+        stopped and it is ``unfinished``.  A version of which a bucketed table still uses any
+        bucket is in use.  Rows are counted from the Parquet footers of all versions at once.
+        """
+        found = []
+        for layer in _list_names(self.spark, self.storage_root):
+            if not layer.startswith("_"):
+                for name in _list_names(self.spark, f"{self.storage_root}/{layer}"):
+                    found += self._unused_of(layer, name)
+        listed = self.spark.createDataFrame(
+            found, "layer string, table_name string, version string, reason string, bytes bigint")
+        paths = [f"{self.table_dir(layer, name)}/{version}" for layer, name, version, _, size in found if size]
+        if not paths:
+            return listed.select("layer", "table_name", "version", "reason",
+                                 F.lit(0).cast("bigint").alias("row_count"), "bytes")
+        place = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/([^/]+)/(v-[^/]+)/(?:[^/]+=[^/]+/)*[^/]+$", 0)
+        parts = F.split(place, "/")
+        rows = self.spark.read.schema("__none int").option("recursiveFileLookup", "true").parquet(*paths)
+        counts = rows.select(parts[1].alias("layer"), parts[2].alias("table_name"), parts[3].alias("version")) \
+            .groupBy("layer", "table_name", "version").agg(F.count(F.lit(1)).alias("row_count"))
+        return listed.join(counts, ["layer", "table_name", "version"], "left").select(
+            "layer", "table_name", "version", "reason",
+            F.coalesce("row_count", F.lit(0)).alias("row_count"), "bytes")
+
+    def _unused_of(self, layer: str, name: str) -> list[tuple[str, str, str, str, int]]:
+        folder = self.table_dir(layer, name)
+        versions = [v for v in _list_names(self.spark, folder) if v.startswith("v-")]
+        if not versions:
+            return []
+        if self._layout(layer, name):
+            used = set(self._bucket_versions(layer, name).values())
+            published = {m.removesuffix(".txt") for m in _list_names(self.spark, f"{folder}/_buckets")}
+        else:
+            # Versions are named by the time of their run, so the latest published is current.
+            published = self._published_versions(layer, name)
+            used = {max(published)} if published else set()
+            where = self.location(layer, name)
+            if where is not None and _strip(where).startswith(f"{_strip(folder)}/"):
+                used = {where.rstrip("/").rsplit("/", 1)[-1]}
+        return [(layer, name, v, "replaced" if v in published else "unfinished",
+                 _size(self.spark, f"{folder}/{v}")) for v in versions if v not in used]
+
     def retire_table(self, layer: str, name: str) -> None:
         """Drop a superseded table from the catalog; does nothing when it is absent.
 
@@ -397,6 +498,18 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.rename(hadoop_path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
 def _list_names(spark: SparkSession, path: str) -> list[str]:
     hadoop_path, fs = _filesystem(spark, path)
     if not fs.exists(hadoop_path):

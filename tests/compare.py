@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["raw_sales", "raw_customer", "raw_product", "raw_category", "raw_order_header",
-          "raw_order_detail", "landed_order_header", "check_log", "signoff"]
+          "raw_order_detail", "landed_order_header", "check_log", "signoff", "publish_log"]
 
 
 def run_duckdb(root: str, sql: str) -> list[tuple]:
