@@ -15,12 +15,15 @@ Cuts may fall inside a multi-byte character, so what is left is binary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from . import hashing, repeats
 
@@ -228,16 +231,24 @@ class Suffixes:
         )
 
 
+@arrow_udf(StringType())
+def readable(kept: pa.Array) -> pa.Array:
+    """Bytes as text, without the bytes of characters that a cut has split."""
+    return pa.array([row.as_py().decode(errors="ignore") if row.is_valid else None for row in kept], pa.string())
+
+
 def drop_repeated_bytes(
     docs: DataFrame,
     text: str = "text",
     length: int = 400,
     group_limit: int = repeats.GROUP_LIMIT,
+    shape: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``: the text's bytes outside all strings of ``length`` bytes that also start elsewhere.
 
-    Strings are judged on the input.  Columns of ``docs`` with those four names are replaced.
+    Strings are judged on the input.  ``shape`` may turn ``kept`` into what is wanted of it, such
+    as a digest or ``readable`` text, before texts are shuffled to their rows.  Columns of ``docs`` with those four names are replaced.
     """
     left = repeats.without_repeats(docs, text, _units(length), group_limit)
-    return repeats.with_result(docs, text, left, ["n_bytes", "n_removed", "n_spans", "kept"])
+    return repeats.with_result(docs, text, left, ["n_bytes", "n_removed", "n_spans", "kept"], shape)

@@ -133,8 +133,9 @@ def _precision(counts: tuple[int, int]) -> float:
     return (poor + 0.5) / (poor + good + 1)
 
 
-def _grow(cells: list[dict], conditions: list[Condition]) -> list[Condition]:
-    """Add the condition with the highest information gain until no good text is covered."""
+def _grow(cells: list[dict], conditions: list[Condition], tried: set[Condition]) -> list[Condition]:
+    """Add the condition with the highest information gain until no good text is covered.  The
+    first one is none of those already ``tried``."""
     rule: list[Condition] = []
     inside = cells
     while True:
@@ -143,6 +144,8 @@ def _grow(cells: list[dict], conditions: list[Condition]) -> list[Condition]:
             return rule
         best, gain = None, 0.0
         for condition in conditions:
+            if not rule and condition in tried:
+                continue
             counts = _counts(inside, [condition], 0)
             won = counts[0] * (log2(_precision(counts)) - log2(_precision((poor, good))))
             if won > gain + 1e-9:
@@ -188,7 +191,8 @@ def learn(
 ) -> DecisionList:
     """Learn from labelled rows of ``measured``, where ``label`` is 1 for good and 0 for poor.
 
-    A rule must keep ``precision`` on rows that it was not grown on.  Null labels and keys
+    A rule must keep ``precision`` on rows that it was not grown on; one that doesn't is dropped,
+    and the next best first condition is tried until none is left.  Null labels and keys
     take no part; without poor labels the list is empty and every text good.
     """
     known = labels.select(F.col(key).alias("__key"), F.col(label).alias("good")).where("good is not null")
@@ -198,11 +202,14 @@ def learn(
     cuts, cells = _tables(rows, F.when(F.pmod(F.xxhash64("__key"), F.lit(3)) == 0, 1).otherwise(0))
     conditions = [(f, above, place) for f in FEATURES for place in range(len(cuts[f])) for above in (True, False)]
     rules = []
-    while rule := _prune(cells, _grow(cells, conditions)):
+    tried: set[Condition] = set()
+    while grown := _grow(cells, conditions, tried):
+        tried.add(grown[0])
+        rule = _prune(cells, grown)
         # Each rule must be precise both where it was grown and where it was not.
         counts = [_counts(cells, rule, part) for part in (0, 1)]
         if min(poor / max(poor + good, 1) for poor, good in counts) < precision:
-            break
+            continue
         rules.append(tuple((f, above, cuts[f][place]) for f, above, place in rule))
         cells = [cell for cell in cells if not all(_holds(cell, c) for c in rule)]
     return DecisionList(tuple(rules))

@@ -39,6 +39,10 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _digest(column: Column) -> Column:
+    return F.sha2(column, 256)
+
+
 def held_out() -> Column:
     """A third of the documents, never learned from, so that accuracy can be measured."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -58,8 +62,8 @@ def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without windows of 35 words that occur elsewhere."""
-    left = drop_repeated_words(_texts(spark, folder), window=35)
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    left = drop_repeated_words(_texts(spark, folder), window=35, shape=_digest)
+    return left.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -113,10 +117,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur elsewhere."""
-    left = drop_repeated_bytes(_texts(spark, folder), length=400)
-    return left.select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
-    )
+    left = drop_repeated_bytes(_texts(spark, folder), length=400, shape=_digest)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("kept").alias("kept_sha256"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

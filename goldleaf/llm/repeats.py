@@ -107,9 +107,14 @@ def without_repeats(docs: DataFrame, text: str, units: Units, group_limit: int)
     )
 
 
-def with_result(docs: DataFrame, text: str, left: DataFrame, names: list[str]) -> DataFrame:
+def with_result(
+    docs: DataFrame, text: str, left: DataFrame, names: list[str], shape: Callable[[Column], Column] | None
+) -> DataFrame:
     """``docs`` with the named fields of what is left of each row's text, in place of any
-    columns that have these names."""
+    columns that have these names.  ``shape`` changes ``kept`` once per distinct text, before it
+    is shuffled to its rows."""
+    if shape:
+        left = left.withColumn("left", F.col("left").withField("kept", shape(F.col("left.kept"))))
     keyed = docs.select("*", *text_keys(text)).drop(*names)
     return keyed.join(left, KEY, "left").select(
         *[F.col(f"`{name}`") for name in docs.columns if name not in names],

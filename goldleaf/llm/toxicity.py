@@ -4,8 +4,8 @@ Two zstandard dictionaries are trained, one on what toxic texts say and one on o
 A window that the toxic dictionary holds compresses to a single reference; a window that
 merely resembles it doesn't.  A window counts against a text if it is that short under the
 toxic dictionary and clearly longer under the ordinary one.  The score is the share of toxic
-texts among labelled ones with as many such windows.  In texts of more than 1,000 words the
-windows per 1,000 words count instead, since a few turn up in any text that is long enough.
+texts among labelled ones with as many such windows within any 1,000 consecutive words: a few
+turn up in any text that is long enough, but not close together.
 
 Windows are single words, since insults are, written twice: the shortest stretch in which a
 reference pays.  Case and punctuation don't matter.
@@ -14,6 +14,7 @@ reference pays.  Case and punctuation don't matter.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from pyspark.sql.functions import arrow_udf
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 #: Texts with this many suspicious windows or more share one score.
 MOST_HITS = 4
-#: Longer texts are judged by their suspicious windows per so many words.
+#: A text is judged by its worst stretch of so many words.
 STRETCH = 1000
 #: Judged words that a task remembers.
 REMEMBERED_WORDS = 300_000
@@ -79,13 +80,14 @@ class Distance:
         return length <= self.short and len(self.ordinary.compress(window)) >= length + self.gain
 
     def hits(self, text: str | None) -> int:
-        """Suspicious windows, in long texts per ``STRETCH`` words, rounded down."""
+        """The most suspicious windows within any ``STRETCH`` consecutive words."""
         known, words = self.known, _words(text)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = self.suspicious(word)
-        return sum(map(known.__getitem__, words)) * STRETCH // max(len(words), STRETCH)
+        found = [place for place, word in enumerate(words) if known[word]]
+        return max((bisect_left(found, first + STRETCH) - i for i, first in enumerate(found)), default=0)
 
 
 @lru_cache(maxsize=2)

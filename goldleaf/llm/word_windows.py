@@ -11,12 +11,13 @@ rows too, lose every word a window covers, since each copy repeats the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -116,11 +117,13 @@ def drop_repeated_words(
     text: str = "text",
     window: int = 35,
     group_limit: int = repeats.GROUP_LIMIT,
+    shape: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with ``n_words``, ``n_removed`` and ``kept``: the text's words
     outside all windows of ``window`` words that also start elsewhere, joined by spaces.
 
-    Windows are judged on the input.  Columns of ``docs`` with those three names are replaced.
+    Windows are judged on the input.  ``shape`` may turn ``kept`` into what is wanted of it, such
+    as a digest, before texts are shuffled to their rows.  Columns of ``docs`` with those three names are replaced.
     """
     kept = repeats.without_repeats(docs, text, _units(window), group_limit)
-    return repeats.with_result(docs, text, kept, ["n_words", "n_removed", "kept"])
+    return repeats.with_result(docs, text, kept, ["n_words", "n_removed", "kept"], shape)
