@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm import packing, queries
-from goldleaf.llm.byte_suffixes import drop_repeated_bytes
+from goldleaf.llm.byte_suffixes import drop_repeated_bytes, readable
 from goldleaf.llm.shingle_join import near_duplicates
 from goldleaf.llm.storage import stored
 
@@ -48,12 +48,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without strings of 400 bytes that occur elsewhere.  Characters that a cut
-    splits go too, and so do documents of which nothing but white space is left."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    splits go too, and so do documents of which nothing but white space is left.  Null texts come
+    back empty.
+
+    The texts are rebuilt from what is kept, so that they are shuffled to their rows once."""
     changed = F.col("n_removed") > 0
     return (
-        drop_repeated_bytes(docs)
-        .withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+        drop_repeated_bytes(docs, shape=readable)
+        .withColumn("text", F.col("kept"))
         .where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast("long"))
         .select(docs.columns)
