@@ -23,7 +23,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
 
 from . import hashing, repeats
 
@@ -46,6 +45,7 @@ def _units(length: int) -> repeats.Units:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.null()))
 
     @arrow_udf("array<binary>")
+    @repeats.sliced
     def pack(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         rows = []
         for text, first, count in zip(texts, firsts, counts):
@@ -74,6 +74,7 @@ def _units(length: int) -> repeats.Units:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.null()))
 
     @arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
+    @repeats.sliced
     def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array, copies: pa.Array) -> pa.Array:
         rows = []
         for text, first, count, same in zip(texts, firsts, counts, copies.to_pylist()):
@@ -231,10 +232,12 @@ class Suffixes:
         )
 
 
-@arrow_udf(StringType())
-def readable(kept: pa.Array) -> pa.Array:
+def readable(kept: Column) -> Column:
     """Bytes as text, without the bytes of characters that a cut has split."""
-    return pa.array([row.as_py().decode(errors="ignore") if row.is_valid else None for row in kept], pa.string())
+    # Replacement characters of the text itself wait as a code that stands for no character.
+    mark, own = F.lit("\ufffd"), F.lit("\ufdd0")
+    valid = F.make_valid_utf8(F.replace(kept.cast("string"), mark, own))
+    return F.replace(F.replace(valid, mark, F.lit("")), own, mark)
 
 
 def drop_repeated_bytes(

@@ -30,7 +30,7 @@ from .storage import stored
 #: Ranks are counted in this many parts of a length class, so that no class is one task.
 RANK_PARTS = 16
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 #: A word that ends in a letter from a to z, with punctuation after it.
 _ENDING = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from .storage import stored
 #: Packed strings that one group compares at most, on average.
 GROUP_LIMIT = 512
 
+#: Rows that are Python objects at a time.
+SLICE_ROWS = 256
+
 #: Equal texts have equal keys: two independent 64-bit hashes.
 KEY = ["__text_a", "__text_b"]
 
@@ -46,6 +50,18 @@ class Units:
     cut: Callable[..., Column]  # text, firsts, counts, copies -> what is left of a text
 
 
+def sliced(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``function`` on a few rows at a time, so that the texts of a whole batch never stand in
+    memory as Python objects."""
+
+    @wraps(function)
+    def apply(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(len(columns[0]), 1), SLICE_ROWS)
+        return pa.concat_arrays([function(*(c.slice(i, SLICE_ROWS) for c in columns)) for i in starts])
+
+    return apply
+
+
 def text_keys(text: str) -> list[Column]:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     return [F.xxhash64(whole).alias(KEY[0]), F.xxhash64(F.lit(1), whole).alias(KEY[1])]

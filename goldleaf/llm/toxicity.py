@@ -34,7 +34,7 @@ MOST_HITS = 4
 #: A text is judged by its worst stretch of so many words.
 STRETCH = 1000
 #: Judged words that a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 #: Up to so many labels are sent to every task; with more, texts and labels are shuffled.
 BROADCAST_LABELS = 1_000_000
 

@@ -43,6 +43,7 @@ def _units(window: int) -> repeats.Units:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.null()))
 
     @arrow_udf("array<binary>")
+    @repeats.sliced
     def pack(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         rows = []
         for text, first, count in zip(texts, firsts, counts):
@@ -65,6 +66,7 @@ def _units(window: int) -> repeats.Units:
         )
 
     @arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
+    @repeats.sliced
     def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array, copies: pa.Array) -> pa.Array:
         rows = []
         for text, first, count, same in zip(texts, firsts, counts, copies.to_pylist()):
