@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from . import hashing, repeats
+from . import hashing, repeats, task_memory
 
 #: Bytes of a gram.  Longer grams share fewer minimisers by chance, and make shorter runs.
 GRAM = 128
@@ -35,6 +35,7 @@ def _units(length: int) -> repeats.Units:
 
     @arrow_udf(repeats.RUNS)
     def runs(texts: pa.Array) -> pa.Array:
+        task_memory.release()
         data, offsets = hashing.utf8(texts)
         parts = []
         for low, high in hashing.chunks(offsets):

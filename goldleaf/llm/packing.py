@@ -17,7 +17,6 @@ import os
 import re
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from . import task_memory
 from .storage import stored
 
 #: Ranks are counted in this many parts of a length class, so that no class is one task.
@@ -75,10 +75,9 @@ class WordTokenizer:
             self.known[word] = np.array(encoding.ids, "<u4").tobytes()
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(path)
+    return task_memory.kept(("words", path), lambda: WordTokenizer(path))
 
 
 def pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

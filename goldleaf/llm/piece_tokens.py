@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -24,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
+from . import task_memory
+
 #: Words that a task remembers at least, pairs of pieces too, and the longest such word.
 REMEMBERED = 300_000
 LONGEST_WORD = 64
@@ -154,10 +155,8 @@ class PieceEncoder:
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> PieceEncoder:
-    """One per task process, so that the model is loaded and its words encoded once."""
-    return PieceEncoder(path)
+    return task_memory.kept(("pieces", path), lambda: PieceEncoder(path))
 
 
 def encode(model: str, end: bool = True) -> Callable[..., Column]:

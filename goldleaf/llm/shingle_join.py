@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from . import hashing
+from . import hashing, task_memory
 from .graph import components
 from .storage import stored
 
@@ -66,6 +66,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task_memory.release()
     for batch in batches:
         tokens, counts = np.unique(np.concatenate([*shingle_sets(batch["text"]), np.zeros(0, np.uint64)]), return_counts=True)
         often = counts >= 2

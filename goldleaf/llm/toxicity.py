@@ -18,7 +18,6 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -27,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from . import task_memory
+
 #: Letters of any script: ASCII letters and all bytes above ASCII.
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 #: Texts with this many suspicious windows or more share one score.
@@ -90,12 +91,6 @@ class Distance:
         return max((bisect_left(found, first + STRETCH) - i for i, first in enumerate(found)), default=0)
 
 
-@lru_cache(maxsize=2)
-def _distance(toxic: tuple[bytes, ...], ordinary: tuple[bytes, ...], short: int, gain: int) -> Distance:
-    """One per task process, so that its dictionaries are loaded and its words judged once."""
-    return Distance(toxic, ordinary, short, gain)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """Dictionary words, thresholds in bytes, and the score by number of suspicious windows."""
@@ -111,7 +106,7 @@ class ToxicityModel:
 
         @arrow_udf("int")
         def count(texts: pa.Array) -> pa.Array:
-            distance = _distance(*settings)
+            distance = task_memory.kept(settings, lambda: Distance(*settings))
             return pa.array([min(distance.hits(text.as_py()), MOST_HITS) for text in texts], pa.int32())
 
         return count
