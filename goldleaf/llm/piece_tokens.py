@@ -33,14 +33,16 @@ SPACE = "▁"
 
 
 class Remembered(dict):
-    """The results of ``make`` by word.  Of words not asked for lately, the older half goes."""
+    """The results of ``make`` by word or pair.  Of those not asked for lately, the older half goes."""
 
-    def __init__(self, make: Callable[[str], tuple[int, ...]]):
+    def __init__(self, make: Callable):
         self.make = make
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.older: dict = {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = self.older.get(word) or self.make(word)
+    def __missing__(self, word: str | tuple[str, str]):
+        found = self.older.get(word)
+        if found is None:
+            found = self.make(word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
@@ -71,7 +73,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.words = re.compile(self._word_pattern())
         self.known = Remembered(self.word)
-        self.fits: dict[tuple[str, str], str] = {}
+        self.fits = Remembered(self._fitting)
 
     def _word_pattern(self) -> str:
         """Matches stretches of a text that no piece crosses, so that each can be encoded by
@@ -96,14 +98,11 @@ class PieceEncoder:
             at = min(joined)[1]
             parts[at : at + 2] = [pairs[at]]
 
-    def _fitting(self, before: str, piece: str) -> str:
-        """The longest piece that begins ``piece`` and is compatible with the one before, if any."""
-        if len(self.fits) >= REMEMBERED:
-            self.fits.clear()
-        fit = piece
+    def _fitting(self, pair: tuple[str, str]) -> str:
+        """The longest piece that begins the second one and is compatible with the first, if any."""
+        before, fit = pair
         while fit and self.merged(before + fit) != ([before, fit] if before else [fit]):
             fit = self.shorter.get(fit, "")
-        self.fits[before, piece] = fit
         return fit
 
     def pieces(self, word: str) -> list[str]:
@@ -122,9 +121,7 @@ class PieceEncoder:
                     piece = word[at : last + 1]
                 else:  # a character without any piece stands for itself
                     run, piece = None, word[at]
-            fit = fits.get((before, piece))
-            if fit is None:
-                fit = self._fitting(before, piece)
+            fit = fits[before, piece]
             if fit:
                 end = at + len(fit)
                 if not failed[end >> 3] >> (end & 7) & 1:
