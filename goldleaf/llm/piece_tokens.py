@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from . import task_memory
 
 #: Words that a task remembers at least, pairs of pieces too, and the longest such word.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 LONGEST_WORD = 64
 #: What stands for a space in pieces.
 SPACE = "▁"
