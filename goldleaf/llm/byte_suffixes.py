@@ -15,7 +15,7 @@ Cuts may fall inside a multi-byte character, so what is left is binary.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +45,8 @@ def _units(length: int) -> repeats.Units:
             parts.append(hashing.lists(rows, **columns))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.null()))
 
-    @arrow_udf("array<binary>")
-    @repeats.sliced
-    def pack(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
-        rows = []
-        for text, first, count in zip(texts, firsts, counts):
-            whole = text.as_py().encode()
-            spans = zip(first.values.to_pylist(), count.values.to_pylist())
-            rows.append([whole[a : a + n + length - 1] for a, n in spans])
-        return pa.array(rows, pa.list_(pa.binary()))
+    def pack(text: bytes, spans: Iterable[tuple[int, int]]) -> list[bytes]:
+        return [text[first : first + count + length - 1] for first, count in spans]
 
     @arrow_udf(repeats.FOUND)
     def compare(leads: pa.Array, packed: pa.Array, split: pa.Array) -> pa.Array:

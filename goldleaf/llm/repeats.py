@@ -6,7 +6,7 @@ consecutive windows that share one travel together as one packed string.  Only p
 strings whose minimiser occurs at least twice are shipped.
 
 Two operators use this: one counts windows of words, the other sorts suffixes of bytes.
-Each supplies four Arrow functions (``Units``); the dealing out is the same.
+Each says how it reads its texts (``Units``); the dealing out is the same.
 
 Skew: equal texts are first made one, with their count, so thousands of copies cost one
 text.  A minimiser in more than ``GROUP_LIMIT`` packed strings (a passage in a third of
@@ -16,15 +16,17 @@ are counted across groups by a 128-bit fingerprint, one per distinct window and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import hashing
 from .storage import stored
 
 #: Packed strings that one group compares at most, on average.
@@ -38,14 +40,18 @@ KEY = ["__text_a", "__text_b"]
 
 RUNS = "array<struct<anchor:bigint,first:int,lead:int,count:int>>"
 FOUND = "array<struct<member:int,skip:int,count:int,window:binary>>"
+STRINGS = ", ".join(
+    [*(f"{key} bigint" for key in KEY), "anchor bigint, part bigint, split boolean, first int, lead int, packed binary"]
+)
 
 
 @dataclass(frozen=True)
 class Units:
-    """How an operator reads its texts; each field is an Arrow function on columns."""
+    """How an operator reads its texts: three Arrow functions on columns, and ``pack``, which
+    takes one text's bytes and its runs as (first window, count)."""
 
     runs: Callable[..., Column]  # text -> RUNS
-    pack: Callable[..., Column]  # text, firsts, counts -> array<binary>
+    pack: Callable[[bytes, Iterable[tuple[int, int]]], list[bytes]]  # one string per run
     compare: Callable[..., Column]  # leads, packed strings, whether split -> FOUND
     cut: Callable[..., Column]  # text, firsts, counts, copies -> what is left of a text
 
@@ -93,12 +99,11 @@ def without_repeats(docs: DataFrame, text: str, units: Units, group_limit: int)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("anchor", "part", "split", "first", "lead", "count")).alias("runs"))
     )
-    packed = units.pack("text", "runs.first", "runs.count")
     # Reading the copies here too makes this shuffle of the texts the same as the last one.
     members = (
         wanted.join(texts.where("copies > 0"), KEY)
-        .select(*KEY, F.explode(F.arrays_zip("runs", packed.alias("packed"))).alias("run"))
-        .select(*KEY, "run.runs.*", "run.packed")
+        .select(*KEY, "text", "runs")
+        .mapInArrow(_packing(units.pack), STRINGS)
         .groupBy("anchor", "part")
         .agg(
             F.first("split").alias("split"),
@@ -123,6 +128,35 @@ def without_repeats(docs: DataFrame, text: str, units: Units, group_limit: int)
     )
 
 
+def _packing(
+    pack: Callable[[bytes, Iterable[tuple[int, int]]], list[bytes]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per packed string of each text.
+
+    Packed strings overlap and take several times the room of their texts, so they leave the
+    worker a few texts at a time.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+            for low, high in hashing.chunks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])):
+                part = batch.slice(low, high - low)
+                bounds, runs = listed(part.column("runs"))
+                spans = list(zip(runs.field("first").to_pylist(), runs.field("count").to_pylist()))
+                packed = [
+                    string
+                    for text, a, b in zip(part.column("text"), bounds[:-1], bounds[1:])
+                    for string in pack(text.as_py().encode(), spans[a:b])
+                ]
+                owner = pa.array(np.repeat(np.arange(len(part)), np.diff(bounds)))
+                columns = {key: part.column(key).take(owner) for key in KEY}
+                columns |= {name: runs.field(name) for name in ("anchor", "part", "split", "first", "lead")}
+                yield pa.RecordBatch.from_pydict(columns | {"packed": pa.array(packed, pa.binary())})
+
+    return strings
+
+
 def with_result(
     docs: DataFrame, text: str, left: DataFrame, names: list[str], shape: Callable[[Column], Column] | None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ rows too, lose every word a window covers, since each copy repeats the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 import numpy as np
@@ -43,15 +43,9 @@ def _units(window: int) -> repeats.Units:
             parts.append(hashing.lists(rows, **columns))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.null()))
 
-    @arrow_udf("array<binary>")
-    @repeats.sliced
-    def pack(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
-        rows = []
-        for text, first, count in zip(texts, firsts, counts):
-            words = text.as_py().encode().split()
-            spans = zip(first.values.to_pylist(), count.values.to_pylist())
-            rows.append([b" ".join(words[a : a + n + window - 1]) for a, n in spans])
-        return pa.array(rows, pa.list_(pa.binary()))
+    def pack(text: bytes, spans: Iterable[tuple[int, int]]) -> list[bytes]:
+        words = text.split()
+        return [b" ".join(words[first : first + count + window - 1]) for first, count in spans]
 
     @arrow_udf(repeats.FOUND)
     def compare(leads: pa.Array, packed: pa.Array, split: pa.Array) -> pa.Array:
