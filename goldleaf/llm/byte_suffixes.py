@@ -29,6 +29,10 @@ from . import hashing, repeats, task_memory
 #: Bytes of a gram.  Longer grams share fewer minimisers by chance, and make shorter runs.
 GRAM = 128
 
+#: Packed strings are sorted about this many bytes at a time: every step of a sort has a fixed
+#: cost, and memory grows with the bytes.
+COMPARED_BYTES = 1 << 21
+
 
 def _units(length: int) -> repeats.Units:
     gram = min(GRAM, max(length // 3, 1))
@@ -55,7 +59,7 @@ def _units(length: int) -> repeats.Units:
         data, offsets = hashing.utf8(strings)
         whole = split.to_numpy(zero_copy_only=False)
         parts = []
-        for low, high in hashing.chunks(offsets[groups]):
+        for low, high in hashing.chunks(offsets[groups], COMPARED_BYTES):
             part = slice(groups[low], groups[high])
             group = Suffixes(
                 data[offsets[part.start] : offsets[part.stop]],
@@ -174,14 +178,21 @@ class Suffixes:
         common[near] = self.forward(order[near], order[near + 1])
         found = [np.zeros((0, 2), np.int64)]
         known = np.zeros((len(order), 2), np.int64)
+
+        def inside(k: np.ndarray, back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+            return (known[k, 0] <= self.at[k] - back) & (self.at[k] + ahead <= known[k, 1])
+
         left, reach, apart = near, common[near], 1
         while len(left):
             i, j = order[left], order[left + apart]
-            back = self._agree(self.at[i], self.at[j], np.minimum(self.lead[i], self.lead[j]), -1)
-            x = np.stack([self.at[i] - back, self.at[i] + reach], axis=1)
-            y = np.stack([self.at[j] - back, self.at[j] + reach], axis=1)
-            inside = [(known[k, 0] <= r[:, 0]) & (r[:, 1] <= known[k, 1]) for k, r in ((i, x), (j, y))]
-            new = np.flatnonzero((back + reach >= self.length) & ~(inside[0] & inside[1]))
+            most = np.minimum(self.lead[i], self.lead[j])
+            # Pairs whose longest possible match is known for both strings can't add any.
+            open_ = np.flatnonzero(~(inside(i, most, reach) & inside(j, most, reach)))
+            i, j, ahead = i[open_], j[open_], reach[open_]
+            back = self._agree(self.at[i], self.at[j], most[open_], -1)
+            x = np.stack([self.at[i] - back, self.at[i] + ahead], axis=1)
+            y = np.stack([self.at[j] - back, self.at[j] + ahead], axis=1)
+            new = np.flatnonzero((back + ahead >= self.length) & ~(inside(i, back, ahead) & inside(j, back, ahead)))
             equal = [self.data[a:b] == self.data[c:d] for (a, b), (c, d) in zip(x[new], y[new])]
             new = new[np.array(equal, bool)]
             known[i[new]], known[j[new]] = x[new], y[new]
