@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.operators import cleanse, exceptions, gold, profile, sketches, suites
+from goldleaf.operators import (cleanse, exceptions, gold, profile, revenue_bridge, sketches, suites,
+                                versions)
 from goldleaf.operators.checks import Check, run_suite, union_results
+from goldleaf.operators.dedup import smallest_first
 from goldleaf.operators.mapping import (
     CUSTOMER,
     ORDER_DETAIL,
     ORDER_HEADER,
     PRODUCT,
     EntityMapping,
+    apply_mapping,
 )
 from goldleaf.runtime import RunContext, run_concurrently
 from goldleaf.sources.lakehouse import Lakehouse
@@ -128,6 +131,19 @@ def customer_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return cleanse.silver_entity(merged, CUSTOMER, run.timestamp()).drop("load_timestamp")
 
 
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write ``silver.customer_history``: every version of a customer's details with the time
+    span in which it held.  The current versions are those of silver customers."""
+    run = RunContext()
+    extract = raw(spark, root, CUSTOMER).select(*CUSTOMER.source_columns)
+    rows = versions.one_row_per_version(extract, CUSTOMER.key, CUSTOMER.recency,
+                                        smallest_first(CUSTOMER.tie_breakers()))
+    details = [CUSTOMER.column_target(c) for c in CUSTOMER.tie_breakers()]
+    history = versions.version_spans(apply_mapping(rows, CUSTOMER, "silver"), "customer_id",
+                                     "modified_date", details)
+    return _write(spark, root, history, "silver", "customer_history", run)
+
+
 # -- gold and analytics -----------------------------------------------------------------------
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """Silver order lines with their order's date and customer, product and category names."""
@@ -167,6 +183,13 @@ def sales_analytics(spark: SparkSession, root: str) -> DataFrame:
     return gold.sales_analytics(lines(spark, root))
 
 
+def order_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, how the orders' stored sub totals become the revenue of gold sales analytics."""
+    header, detail, product = (shared_silver(spark, root, m) for m in (ORDER_HEADER, ORDER_DETAIL, PRODUCT))
+    placed = gold.sales_lines(detail, header, product, read_extract(spark, root, CATEGORY_EXTRACT))
+    return revenue_bridge.order_revenue_bridge(header, detail, product, gold.sales_analytics(placed))
+
+
 def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
     """The five product names with the highest revenue in each calendar month."""
     return gold.top_products_by_month(lines(spark, root))
