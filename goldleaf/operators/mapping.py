@@ -8,7 +8,7 @@ definitions drive bronze loads, silver cleansing, schema enforcement and the che
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,16 @@ class EntityMapping:
                 return c.target
         raise KeyError(source)
 
+    def up_to(self, *targets: str) -> "EntityMapping":
+        """This mapping less the columns after the last of ``targets``, for jobs that read no others.
+
+        The row that wins a key has the same ``targets``: later columns break ties only between
+        rows that agree in all earlier ones.
+        """
+        last = max(i for i, c in enumerate(self.columns) if c.target in targets)
+        return replace(self, columns=tuple(c for i, c in enumerate(self.columns)
+                                           if i <= last or c.source in (self.key, self.recency) and c.source))
+
     def tie_breakers(self) -> list[str]:
         """The source columns other than the key and the recency column, in source order."""
         return [c for c in self.source_columns if c not in (self.key, self.recency)]

@@ -150,7 +150,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     run = RunContext()
     return gold.sales_lines(
         silver(spark, root, ORDER_DETAIL, run),
-        silver(spark, root, ORDER_HEADER, run),
+        silver(spark, root, ORDER_HEADER.up_to("order_date", "customer_id"), run),
         silver(spark, root, PRODUCT, run),
         read_extract(spark, root, CATEGORY_EXTRACT),
     )
@@ -204,8 +204,8 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows whose non-null foreign key has no row in the parent extract."""
     run = RunContext()
-    detail = shared_silver(spark, root, ORDER_DETAIL, run)
-    header = silver(spark, root, ORDER_HEADER, run)
+    detail = shared_silver(spark, root, ORDER_DETAIL.up_to("sales_order_id", "product_id"), run)
+    header = silver(spark, root, ORDER_HEADER.up_to("customer_id"), run)
     product = silver(spark, root, PRODUCT, run)
     return union_results([
         exceptions.orphan_records(detail, "sales_order_detail_id", "sales_order_id",

@@ -176,3 +176,19 @@ def test_calculated_rule_and_variance_report_agree(spark):
     assert flagged.first()["violations"] == entities.line_total_variance(spark, root).count()
     totals = results.where("table_name = 'sales_order' AND check_name = 'calculated:total_due'")
     assert totals.first()["violations"] == entities.total_due_variance(spark, root).count()
+
+
+def test_a_narrowed_mapping_keeps_the_winners(spark):
+    for mapping, targets in ((ORDER_DETAIL, ["sales_order_id", "product_id"]), (ORDER_HEADER, ["order_date", "customer_id"]),
+                             (PRODUCT, ["product_name"])):
+        rows = spark.read.parquet(f"{data_dir(ROOT)}/{mapping.source_table}.parquet")
+        wanted = [mapping.column_target(mapping.key), *targets]
+        whole, narrow = (cleanse.silver_entity(rows, m, F.current_timestamp()).select(*wanted).collect()
+                         for m in (mapping, mapping.up_to(*targets)))
+        assert_same_rows(narrow, whole)
+
+
+def test_orphans_and_order_lines_leave_unused_amounts_unread(spark):
+    for job in (entities.orphan_records, entities.lines):
+        plan = job(spark, data_dir(ROOT))._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "TotalDue#" in line and "Relation [" not in line]
