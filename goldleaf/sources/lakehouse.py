@@ -413,14 +413,19 @@ class Lakehouse:
         if not paths:
             return listed.select("layer", "table_name", "version", "reason",
                                  F.lit(0).cast("bigint").alias("row_count"), "bytes")
-        place = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/([^/]+)/(v-[^/]+)/(?:[^/]+=[^/]+/)*[^/]+$", 0)
-        parts = F.split(place, "/")
         rows = self.spark.read.schema("__none int").option("recursiveFileLookup", "true").parquet(*paths)
-        counts = rows.select(parts[1].alias("layer"), parts[2].alias("table_name"), parts[3].alias("version")) \
-            .groupBy("layer", "table_name", "version").agg(F.count(F.lit(1)).alias("row_count"))
-        return listed.join(counts, ["layer", "table_name", "version"], "left").select(
-            "layer", "table_name", "version", "reason",
-            F.coalesce("row_count", F.lit(0)).alias("row_count"), "bytes")
+        # Counted per file first, so that a path is taken apart once a file and not once a row.
+        files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+        place = F.regexp_extract("file", r"/([^/]+)/([^/]+)/(v-[^/]+)/(?:[^/]+=[^/]+/)*[^/]+$", 0)
+        parts = F.split(place, "/")
+        counts = files.select(parts[1].alias("layer"), parts[2].alias("table_name"), parts[3].alias("version"),
+                              F.lit(None).cast("string").alias("reason"), F.lit(0).cast("bigint").alias("bytes"),
+                              F.col("rows").alias("row_count"))
+        # Added up, not joined: a join's filter on these names would go down to the single rows.
+        return listed.withColumn("row_count", F.lit(0).cast("bigint")).unionByName(counts) \
+            .groupBy("layer", "table_name", "version").agg(
+                F.max("reason").alias("reason"), F.sum("row_count").alias("row_count"), F.max("bytes").alias("bytes")) \
+            .select("layer", "table_name", "version", "reason", "row_count", "bytes")
 
     def _unused_of(self, layer: str, name: str) -> list[tuple[str, str, str, str, int]]:
         folder = self.table_dir(layer, name)

@@ -71,3 +71,11 @@ def test_unused_versions_lists_replaced_and_unfinished_ones_only(spark, tmp_path
     assert all(r.bytes > 0 for r in listed.collect())
     assert sorted(lake.unused_versions().collect()) == sorted(listed.collect())
     assert _values(lake) == [2, 2]
+
+
+def test_unused_versions_take_paths_apart_once_a_file(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    lake.stage(spark.range(7), "silver", "left_part")
+    plan = lake.unused_versions()._jdf.queryExecution().optimizedPlan().toString()
+    per_row = plan[plan.rindex("Aggregate ["):].partition("\n")[2]
+    assert "file_path" in per_row and "regexp_extract" not in per_row
