@@ -35,6 +35,9 @@ SALES_EXTRACT = "raw_sales"
 # Hash buckets of the streaming state tables; a micro-batch rewrites only its buckets.
 ORDER_BUCKETS = 64
 
+# State of the daily summary: the latest row per order, by date, and each order's date.
+ORDERS_BY_DAY, ORDER_DAYS = "sales_daily_by_date", "sales_daily_order_days"
+
 # Arriving files taken per micro-batch: larger batches spread each bucket rewrite over more
 # rows.
 FILES_PER_BATCH = 100
@@ -115,34 +118,43 @@ def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
     days that a batch touches (late rows and corrections included).
 
     Two bucketed states keep the work proportional to the batch: the latest row per
-    order, bucketed by order id (to find what a batch replaces), and the same rows
-    bucketed by order date (to recompute a day from its bucket alone).  The gold table
-    holds one row per calendar day, so rewriting it is bounded by the calendar.
+    order, bucketed by order date (to recompute a day from its bucket alone), and the date
+    of each order, bucketed by order id (to find the rows that a batch replaces).  The gold
+    table holds one row per calendar day, so rewriting it is bounded by the calendar.
     """
     day = F.col("OrderDate").cast("date")
+    # Tables made before orders were kept by date alone hold their whole rows under this name.
+    if lake.bucketed_exists("silver", "sales_daily_orders") and not lake.bucketed_exists("silver", ORDER_DAYS):
+        stored = lake.read("silver", "sales_daily_orders").select("OrderID", day.alias("order_date"))
+        lake.upsert(stored, "silver", ORDER_DAYS, "OrderID", lambda current, new: new, buckets)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         run = RunContext()
         incoming = lake.materialize(cleanse.latest_sales(batch), "sales_batch")
-        previous = lake.read_buckets("silver", "sales_daily_orders",
-                                     bucket_ids(incoming, "OrderID", buckets), incoming.limit(0))
-        previous = previous.join(incoming.select("OrderID"), "OrderID", "left_semi")
-        winners = lake.materialize(_latest(previous, incoming), "sales_winners")
-        days = lake.materialize(
-            previous.select(day.alias("order_date")).unionByName(
-                winners.select(day.alias("order_date"))).distinct(), "sales_days")
-        day_buckets = bucket_ids(days, "order_date", buckets)
         replaced = incoming.select("OrderID")
+        no_rows = incoming.withColumn("order_date", day).limit(0)
+        placed = lake.read_buckets("silver", ORDER_DAYS, bucket_ids(incoming, "OrderID", buckets),
+                                   no_rows.select("OrderID", "order_date"))
+        old_days = lake.materialize(placed.join(replaced, "OrderID", "left_semi").select("order_date").distinct(),
+                                    "sales_old_days")
+        old_buckets = bucket_ids(old_days, "order_date", buckets)
+        winners = incoming
+        if old_buckets:
+            previous = lake.read_buckets("silver", ORDERS_BY_DAY, old_buckets, no_rows)
+            previous = previous.join(replaced, "OrderID", "left_semi").drop("order_date")
+            winners = lake.materialize(_latest(previous, incoming), "sales_winners")
+        days = lake.materialize(old_days.unionByName(winners.select(day.alias("order_date"))).distinct(), "sales_days")
+        day_buckets = bucket_ids(days, "order_date", buckets)
 
         def regroup(current: DataFrame, new_rows: DataFrame) -> DataFrame:
             return current.join(replaced, "OrderID", "left_anti").unionByName(
                 new_rows.select(*current.columns))
 
         dated = winners.withColumn("order_date", day)
-        lake.upsert(dated, "silver", "sales_daily_by_date", "order_date", regroup, buckets, run,
+        lake.upsert(dated, "silver", ORDERS_BY_DAY, "order_date", regroup, buckets, run,
                     touched=day_buckets)
 
-        rows = lake.read_buckets("silver", "sales_daily_by_date", day_buckets, dated.limit(0))
+        rows = lake.read_buckets("silver", ORDERS_BY_DAY, day_buckets, dated.limit(0))
         rows = rows.join(days, rows["order_date"].eqNullSafe(days["order_date"]), "left_semi")
         recomputed = gold.daily_sales_summary(rows.drop("order_date"))
         published = lake.read_or_empty("gold", "daily_sales_stream", recomputed.limit(0))
@@ -150,7 +162,7 @@ def daily_summary(spark: SparkSession, root: str, lake: Lakehouse,
                               "left_anti")
         lake.replace_table(kept.unionByName(recomputed), "gold", "daily_sales_stream", run)
         # Last, since a replayed batch finds here which days its orders were counted on.
-        lake.upsert(incoming, "silver", "sales_daily_orders", "OrderID", _latest, buckets, run)
+        lake.upsert(dated.select("OrderID", "order_date"), "silver", ORDER_DAYS, "OrderID", regroup, buckets, run)
 
     query = (
         sales_stream(spark, root, files_per_batch).writeStream.foreachBatch(refresh)

@@ -4,10 +4,12 @@ arrival order or restarts."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from goldleaf.operators import cleanse, gold
 from goldleaf.sources.lakehouse import Lakehouse
@@ -71,3 +73,24 @@ def test_restart_with_a_fresh_catalog_finds_the_bucketed_state(spark, landing):
     again = sales_stream.silver_upsert(spark, landing, lake, files_per_batch=1)
     assert_same_rows(again.collect(), first)
     assert_same_rows(again.collect(), batch_silver(spark, landing).collect())
+
+
+def test_daily_state_keeps_each_sales_row_once(spark, landing):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
+    sales_stream.daily_summary(spark, landing, lake, files_per_batch=2)
+    stored = [name for name in os.listdir(f"{lake.storage_root}/silver") if "Amount" in lake.read("silver", name).columns]
+    assert stored == [sales_stream.ORDERS_BY_DAY]
+
+
+def test_daily_summary_goes_on_from_whole_rows_stored_by_order(spark, landing):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="goldleaf-lake-"))
+    names, later = sorted(os.listdir(landing)), tempfile.mkdtemp(prefix="goldleaf-landing-")
+    for name in names[2:]:
+        shutil.copy(os.path.join(landing, name), later)
+    rows = cleanse.latest_sales(spark.read.parquet(*[os.path.join(landing, name) for name in names[:2]]))
+    dated = rows.withColumn("order_date", F.col("OrderDate").cast("date"))
+    lake.upsert(rows, "silver", "sales_daily_orders", "OrderID", lambda current, new: new)
+    lake.upsert(dated, "silver", sales_stream.ORDERS_BY_DAY, "order_date", lambda current, new: new)
+    lake.replace_table(gold.daily_sales_summary(rows), "gold", "daily_sales_stream")
+    streamed = sales_stream.daily_summary(spark, later, lake)
+    assert_same_rows(streamed.collect(), gold.daily_sales_summary(batch_silver(spark, landing)).collect())
