@@ -38,9 +38,8 @@ def _field_text(col: Column, dtype: T.DataType) -> Column:
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     else:
         text = col.cast("string")
-    return F.when(col.isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
-    )
+    # Null only for a null field. Without a branch, Spark makes the text once for both its uses.
+    return F.coalesce(F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
 
 
 def row_digest(columns: Iterable[tuple[Column, T.DataType]]) -> Column:

@@ -22,8 +22,9 @@ def content(rows: DataFrame, columns: Sequence[str], layer: str, table: str, sid
     """One row: the row count and summed row hashes of one part of a comparison's side."""
     types = {f.name: f.dataType for f in rows.schema.fields}
     digest = row_digest([(F.col(c), types[c]) for c in columns])
-    return rows.agg(F.count(F.lit(1)).alias("n"),
-                    F.coalesce(F.sum(digest), F.lit(0)).cast("decimal(38,0)").alias("total")).select(
+    # Selected before it is summed: inside the sum, Spark would compute it more than once a row.
+    return rows.select(digest.alias("digest")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("digest"), F.lit(0)).cast("decimal(38,0)").alias("total")).select(
         F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(side).alias("side"),
         "n", "total")
 

@@ -214,8 +214,10 @@ def multiset_checksum(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     so they never cancel as they would under XOR."""
     types = {f.name: f.dataType for f in df.schema.fields}
     digest = row_digest([(F.col(c), types[c]) for c in columns])
-    return value(df, F.concat(F.count(F.lit(1)).cast("string"), F.lit(":"),
-                              F.coalesce(F.sum(digest), F.lit(0).cast("decimal(38,0)")).cast("string")))
+    # Selected before it is summed: inside the sum, Spark would compute it more than once a row.
+    return value(df.select(digest.alias("digest")), F.concat(
+        F.count(F.lit(1)).cast("string"), F.lit(":"),
+        F.coalesce(F.sum("digest"), F.lit(0).cast("decimal(38,0)")).cast("string")))
 
 
 def recon_checksum(source: DataFrame, source_columns: Sequence[str], bronze: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from goldleaf.operators import reconcile
+from goldleaf.operators import checksums, reconcile
 from goldleaf.operators.mapping import ORDER_HEADER
 from goldleaf.plans import entities
 from goldleaf.plans.landing import BRONZE_COLUMNS, SOURCE_COLUMNS
@@ -78,3 +78,12 @@ def test_spot_check_samples_a_tenth_and_finds_corruption(spark):
     corrupted = silver.withColumn("freight", F.col("freight") + F.lit(1))
     bad = reconcile.recon_spot_check(raw, corrupted, "SalesOrderID", "sales_order_id", rebuild).collect()
     assert {r["column_name"]: r["mismatches"] for r in bad}["freight"] == sampled
+
+
+def test_checksums_hash_each_row_before_the_sum(spark):
+    rows = spark.createDataFrame([("a", 1)], "p string, q int")
+    for sums in (checksums.content(rows, ["p", "q"], "Silver", "t", "actual"),
+                 reconcile.multiset_checksum(rows, ["p", "q"])):
+        plan = sums._jdf.queryExecution().optimizedPlan().toString()
+        assert [line for line in plan.splitlines() if "md5(" in line and "Aggregate [" not in line]
+        assert not [line for line in plan.splitlines() if "md5(" in line and "Aggregate [" in line]
