@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from goldleaf.llm import piece_tokens
@@ -32,3 +34,19 @@ def test_columns_of_odd_and_very_long_texts(spark):
         expected = model.encode(texts[row.ids] or "", add_eos=True)
         assert row.found == expected and row.decoded == model.decode(expected)
     assert docs.limit(0).select(piece_tokens.encode(MODEL, end=False)("text")).collect() == []
+
+
+def test_decoding_a_column_costs_little_more_than_the_library():
+    model, pick = SentencePieceProcessor(model_file=MODEL), random.Random(4)
+    rows = [None, [], *([pick.randrange(300, 30_000) for _ in range(1000)] for _ in range(500)), None]
+    column = pa.array([[5], *rows], pa.list_(pa.int32())).slice(1)
+
+    def seconds(work) -> float:
+        started = time.process_time()
+        work()
+        return time.process_time() - started
+
+    expected = [None if row is None else model.decode(row) for row in rows]
+    assert piece_tokens.decoded(model, column).to_pylist() == expected
+    alone = min(seconds(lambda: [model.decode(row) for row in rows if row is not None]) for _ in range(3))
+    assert min(seconds(lambda: piece_tokens.decoded(model, column)) for _ in range(3)) < 2.5 * alone
