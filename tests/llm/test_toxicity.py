@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from goldleaf.llm import toxicity
+import pyarrow as pa
+
+from goldleaf.llm import task_memory, toxicity
 
 
 def test_scores_tell_held_out_texts_apart(spark):
@@ -74,3 +76,13 @@ def test_a_full_dictionary_keeps_the_most_common_toxic_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), most_words=1)
     assert model.toxic == (b"scumbag",)
+
+
+def test_counting_words_frees_what_an_earlier_operator_kept():
+    earlier, made = object(), []
+    assert task_memory.kept("earlier", lambda: earlier) is earlier
+    batch = pa.record_batch({"text": ["a b a", "b", None], "toxic": pa.array([1, 0, 0], pa.int32())})
+    rows = [tuple(row.values()) for part in toxicity._document_counts(iter([batch])) for row in part.to_pylist()]
+    assert sorted(rows) == [(b"", 0, 2), (b"", 1, 1), (b"a", 1, 1), (b"b", 0, 1), (b"b", 1, 1)]
+    task_memory.kept("earlier", lambda: made.append("anew"))
+    assert made == ["anew"]
