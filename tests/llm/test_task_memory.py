@@ -23,3 +23,18 @@ def test_released_memory_goes_back_to_the_system():
     held = resident_mb()
     task_memory.release()
     assert resident_mb() < held - 100 and len(later) == 100
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the process's size from /proc")
+def test_scratch_memory_of_a_batch_goes_back_to_the_system():
+    later = []
+
+    def work(size: int) -> int:
+        scratch = [bytes(700) for _ in range(size)]
+        later.extend(bytes(700) for _ in range(100))
+        return len(scratch)
+
+    task_memory.release()
+    before = resident_mb()
+    assert task_memory.tidy(work)(200_000) == 200_000
+    assert resident_mb() < before + 50
