@@ -6,7 +6,7 @@ key is its own group; ``avg_order_value`` is the mean rounded half up to 2 place
 
 All are single ``groupBy().agg()`` plans: partial aggregation runs before the shuffle, so
 a hot key (one customer holding a tenth of all orders) is combined on the map side.
-Distinct counts are planned with ``Expand`` and are map-side combined as well.
+Distinct counts are map-side combined as well, except where hardly any rows would combine.
 """
 
 from __future__ import annotations
@@ -157,18 +157,34 @@ def sales_analytics(lines: DataFrame, refreshed_at: Column | None = None) -> Dat
 
     Products are grouped by name, so same-named products merge.  ``avg_unit_price`` is
     the plain mean of line prices rounded half up to 8 places.
+
+    An order or customer is counted on its first line in a group.  Nearly every line has
+    its own, so combining them before a shuffle would only fill memory; sorting takes less.
     """
-    out = lines.groupBy(
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        "product_name",
-        "category_name",
-    ).agg(
-        F.sum(F.col("order_qty").cast("bigint")).alias("total_quantity_sold"),
-        half_up(F.avg("unit_price"), 8).cast("decimal(23,8)").alias("avg_unit_price"),
-        F.sum("line_total").alias("total_revenue"),
-        F.count_distinct("sales_order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
+    group = ["order_year", "order_month", "product_name", "category_name"]
+
+    def once(key: str) -> Column:
+        """``key`` on one of its lines in a group, null on the others."""
+        same = Window.partitionBy(key, *group).orderBy(key)
+        return F.when(F.row_number().over(same) == 1, F.col(key))
+
+    out = (
+        lines.select(
+            F.year("order_date").alias("order_year"),
+            F.month("order_date").alias("order_month"),
+            "product_name", "category_name", "order_qty", "unit_price", "line_total",
+            "sales_order_id", "customer_id",
+        )
+        .withColumn("customer_id", once("customer_id"))
+        .withColumn("sales_order_id", once("sales_order_id"))
+        .groupBy(*group)
+        .agg(
+            F.sum(F.col("order_qty").cast("bigint")).alias("total_quantity_sold"),
+            half_up(F.avg("unit_price"), 8).cast("decimal(23,8)").alias("avg_unit_price"),
+            F.sum("line_total").alias("total_revenue"),
+            F.count("sales_order_id").alias("total_orders"),
+            F.count("customer_id").alias("total_customers"),
+        )
     )
     return _stamp(out, refreshed_at)
 

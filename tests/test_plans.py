@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from goldleaf.operators import gold
 from goldleaf.plans import entities, landing, sales
 from tests.conftest import data_dir
 
@@ -33,3 +34,16 @@ def test_no_python_udfs_in_any_plan(spark):
                 sales.approx_daily_unique_customers):
         text = plan_text(job(spark, root))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_sales_analytics_counts_orders_and_customers_without_multiplying_lines(spark):
+    lines = spark.sql("""
+        SELECT to_date(day) AS order_date, name AS product_name, string(NULL) AS category_name, 1 AS order_qty,
+               1.5BD AS unit_price, 1.5BD AS line_total, sales_order_id, customer_id
+        FROM VALUES ('2024-01-01', 'Bell', 1L, 7L), ('2024-01-01', 'Bell', 1L, 7L), ('2024-01-02', 'Bell', 2L, 7L),
+                    ('2024-01-03', 'Bell', 3L, NULL), ('2024-01-01', 'Lamp', 1L, 7L), ('2024-02-01', 'Bell', 4L, 8L)
+             AS t (day, name, sales_order_id, customer_id)""")
+    found = gold.sales_analytics(lines)
+    assert "Expand" not in plan_text(found)
+    assert {(r.order_month, r.product_name, r.total_quantity_sold, r.total_orders, r.total_customers)
+            for r in found.collect()} == {(1, "Bell", 4, 3, 1), (1, "Lamp", 1, 1, 1), (2, "Bell", 1, 1, 1)}
