@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import sys
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from goldleaf.llm import task_memory
+from goldleaf.llm.shingle_join import shingle_sets
 
 
 def resident_mb() -> float:
@@ -38,3 +41,13 @@ def test_scratch_memory_of_a_batch_goes_back_to_the_system():
     before = resident_mb()
     assert task_memory.tidy(work)(200_000) == 200_000
     assert resident_mb() < before + 50
+
+
+def test_hashing_many_texts_takes_little_memory_at_a_time():
+    texts = pa.array([" ".join(str(i * j) for j in range(300)) for i in range(2000)])
+    sum(map(len, shingle_sets(texts)))  # keeps its powers for the next call
+    tracemalloc.start()
+    sum(map(len, shingle_sets(texts)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 12 * 2**20
