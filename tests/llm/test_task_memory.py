@@ -6,10 +6,11 @@ import os
 import sys
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from goldleaf.llm import task_memory
+from goldleaf.llm import byte_suffixes, task_memory
 from goldleaf.llm.shingle_join import shingle_sets
 
 
@@ -51,3 +52,18 @@ def test_hashing_many_texts_takes_little_memory_at_a_time():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 12 * 2**20
+
+
+def test_comparing_many_strings_takes_little_memory_at_a_time(spark):
+    """Made-up strings in pairs that agree in their middle."""
+    made = np.random.default_rng(7).integers(97, 123, (6000, 600), np.uint8)
+    packed = [[x.tobytes(), b"-" + x[1:].tobytes()] for x in made]
+    columns = pa.array([[100, 100]] * len(packed)), pa.array(packed), pa.array([False] * len(packed))
+    compare = byte_suffixes._units(400).compare.func
+    compare(*columns)  # keeps its powers for the next call
+    tracemalloc.start()
+    found = compare(*columns)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [[{"member": i, "skip": 1, "count": 200, "window": None} for i in (0, 1)]] * 6000
+    assert most < 48 * 2**20
